@@ -214,11 +214,20 @@ def _batch_months(receivables: DataFrame) -> list:
 
 def apply_receivable_batches(receivables: DataFrame, table: VersionedTable) -> DataFrame:
     """Apply the receivables as batches, one per due month in ascending
-    order (undated first), each upserted on ``receivable_id``."""
+    order (undated first), each upserted on ``receivable_id``.
+
+    Each version records its batch key (``""`` for undated, else the month);
+    batches at or before the table's last applied key are skipped, so a
+    retried or repeated run commits nothing twice.
+    """
     data = receivables.select(*UPSERT_COLUMNS, month_start("due_at").alias("_m"))
+    done = table.last_batch()
     for m in _batch_months(receivables):
+        key = "" if m is None else m.isoformat()
+        if done is not None and key <= done:
+            continue
         batch = data.filter(F.col("_m").isNull() if m is None else (F.col("_m") == F.lit(m))).drop("_m")
-        upsert(table, batch, ["receivable_id"])
+        upsert(table, batch, ["receivable_id"], batch=key)
     return table.read()
 
 

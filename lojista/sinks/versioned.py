@@ -27,13 +27,21 @@ class VersionedTable:
     def _pointer(self) -> str:
         return f"{self.path}/_current"
 
-    def version(self) -> int | None:
+    def _pointer_row(self):
         try:
-            row = self.spark.read.schema("version bigint").json(self._pointer).first()
+            return self.spark.read.schema("version bigint, batch string").json(self._pointer).first()
         except AnalysisException:
             return None
+
+    def version(self) -> int | None:
+        row = self._pointer_row()
         return None if row is None else int(row.version)
 
+    def last_batch(self) -> str | None:
+        """Key of the batch the current version applied, if it recorded one."""
+        row = self._pointer_row()
+        return None if row is None else row.batch
+
     def version_path(self, version: int) -> str:
         return f"{self.path}/v{version:06d}"
 
@@ -41,18 +49,26 @@ class VersionedTable:
         v = self.version()
         return None if v is None else self.spark.read.parquet(self.version_path(v))
 
-    def commit(self, df: DataFrame, partition_by: Sequence[str] | None = None) -> int:
+    def commit(self, df: DataFrame, partition_by: Sequence[str] | None = None,
+               batch: str | None = None) -> int:
+        """Write ``df`` as the next version, then move the pointer to it.
+
+        ``batch`` names the input batch this version applies; writers that
+        apply batches in a fixed order compare it with :meth:`last_batch` to
+        skip work a failed or repeated run already committed.
+        """
         v = (self.version() or 0) + 1
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.version_path(v))
-        (self.spark.createDataFrame([(v,)], "version bigint").coalesce(1)
+        (self.spark.createDataFrame([(v, batch)], "version bigint, batch string").coalesce(1)
          .write.mode("overwrite").json(self._pointer))
         return v
 
 
-def upsert(table: VersionedTable, updates: DataFrame, key: Sequence[str], collapse: bool = True) -> int:
+def upsert(table: VersionedTable, updates: DataFrame, key: Sequence[str], collapse: bool = True,
+           batch: str | None = None) -> int:
     """Replace rows whose key is in ``updates``, add new keys, keep the rest.
 
     Updates are first reduced to one row per key (per-column maximum) so the
@@ -64,7 +80,7 @@ def upsert(table: VersionedTable, updates: DataFrame, key: Sequence[str], collap
         merged = batch
     else:
         merged = current.join(batch.select(*key), list(key), "left_anti").unionByName(batch.select(*current.columns))
-    return table.commit(merged)
+    return table.commit(merged, batch=batch)
 
 
 def append_snapshot(df: DataFrame, path: str, stamp_col: str, partition_col: str = "snapshot_date") -> str:
