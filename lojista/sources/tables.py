@@ -38,3 +38,26 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One table read as a stream of Parquet files under its declared schema.
+
+    A table stored as a folder is streamed as it is; new files that land in
+    it become new micro-batches. A table stored as one file is streamed from
+    its parent folder restricted to that file name.
+    """
+    path = table_path(root, name)
+    reader = spark.readStream.schema(TABLES[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(root.rstrip("/"))
