@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lojista.functions.identifiers import phone_key
@@ -27,3 +27,105 @@ def match_respondents(users: DataFrame, roles: DataFrame, responses: DataFrame)
             .join(role, "user_id", "left")
             .select("user_id", full_name.alias("full_name"), "phone", "phone_key",
                     F.coalesce("role", F.lit(NO_ROLE)).alias("role")))
+
+
+# ------------------------------------------------------------- form scores
+
+# Answer fields: the company is the first non-blank of these, in order.
+COMPANY_FIELDS = ("empresa", "company", "loja")
+PRODUCT_SCORE_FIELD = "nota_produto"
+STAFF_SCORE_FIELD = "nota_atendimento"
+TEST_MARKER = "teste"
+_NUMBER = r"(\d+(?:[.,]\d+)?)"
+
+
+def _first_number(c) -> F.Column:
+    return F.regexp_replace(F.nullif(F.regexp_extract(F.coalesce(c, F.lit("")), _NUMBER, 1), F.lit("")),
+                            ",", ".").try_cast("double")
+
+
+def score_submissions(submissions: DataFrame) -> DataFrame:
+    """Score, company and UTC date of each form submission.
+
+    The company is the first non-blank of the company fields; submissions
+    of test companies (or none) are dropped. The score is the first number
+    in the product answer, else in the staff answer.
+    """
+    a = F.col("answers")
+    company = F.coalesce(*[F.nullif(squish(F.try_element_at(a, F.lit(f))), F.lit("")) for f in COMPANY_FIELDS])
+    score = F.coalesce(_first_number(F.try_element_at(a, F.lit(PRODUCT_SCORE_FIELD))),
+                       _first_number(F.try_element_at(a, F.lit(STAFF_SCORE_FIELD))))
+    out = submissions.select("submission_id", company.alias("company"), score.alias("score"),
+                             F.to_date("submitted_at").alias("submitted_on"))
+    return out.filter(F.col("company").isNotNull() & ~F.lower(F.col("company")).contains(TEST_MARKER))
+
+
+# ------------------------------------------------------- satisfaction sheet
+
+# Portuguese month names of the sheet headers, January first.
+MONTH_NAMES = ["janeiro", "fevereiro", "marco", "abril", "maio", "junho", "julho", "agosto", "setembro",
+               "outubro", "novembro", "dezembro"]
+YEAR_ROW, MONTH_ROW = 1, 2
+CSAT_LABEL = "csat"
+# "score - company (note)" with a decimal comma or point and any of three dashes.
+RATING_LINE = r"^\s*(\d+(?:[.,]\d+)?)\s*[-–—]\s*([^()]+?)\s*(?:\((.*)\))?\s*$"
+
+
+def fill_period_headers(cells: DataFrame) -> DataFrame:
+    """Year and month of every column of every sheet.
+
+    A merged header holds its value in its first column only; each column
+    takes the nearest year and valid month name at or to its left. The
+    window spans one sheet's header cells, so it is bounded by sheet width.
+    """
+    month_no = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]),
+                                F.lower(F.translate(F.trim(F.col("value")), "çÇ", "cC")))
+    heads = (cells.filter(F.col("col") > 0)
+             .groupBy("sheet", "col").agg(
+                 F.max(F.when(F.col("row") == YEAR_ROW, F.regexp_extract("value", r"(\d{4})", 1).try_cast("int")))
+                 .alias("_y"),
+                 F.max(F.when((F.col("row") == MONTH_ROW) & (month_no > 0), month_no)).alias("_m")))
+    w = Window.partitionBy("sheet").orderBy("col").rowsBetween(Window.unboundedPreceding, 0)
+    filled = heads.select("sheet", "col", F.last("_y", ignorenulls=True).over(w).alias("year"),
+                          F.last("_m", ignorenulls=True).over(w).alias("month_no"))
+    return filled.filter(F.col("year").isNotNull() & F.col("month_no").isNotNull()).select(
+        "sheet", "col", F.make_date("year", "month_no", F.lit(1)).alias("month"))
+
+
+def _labelled_rows(cells: DataFrame) -> DataFrame:
+    return (cells.filter(F.col("col") == 0)
+            .select("sheet", "row", F.lower(F.trim(F.col("value"))).alias("label")))
+
+
+def monthly_csat(cells: DataFrame, labels: tuple[str, ...] = (CSAT_LABEL,)) -> DataFrame:
+    """Per month: the average of the chosen rows per week (column), then the
+    unweighted average of the weeks, to 4 decimals, with the week count.
+    Non-numeric cells are skipped, and so are months without numbers."""
+    rows = _labelled_rows(cells).filter(F.col("label").isin(*[x.lower() for x in labels]))
+    value = F.regexp_replace(F.trim(F.col("value")), ",", ".").try_cast("double")
+    data = (cells.filter(F.col("col") > 0).join(rows, ["sheet", "row"], "left_semi")
+            .select("sheet", "col", value.alias("v")).filter(F.col("v").isNotNull())
+            .join(fill_period_headers(cells), ["sheet", "col"]))
+    weekly = data.groupBy("sheet", "month", "col").agg(F.avg("v").alias("week_avg"))
+    return weekly.groupBy("sheet", "month").agg(
+        F.round(F.avg("week_avg"), 4).alias("csat"), F.count(F.lit(1)).alias("weeks"))
+
+
+def extract_comment_ratings(cells: DataFrame) -> DataFrame:
+    """Ratings written in the comments of the first CSAT row of each sheet:
+    one row per ``score - company (note)`` line with its month and the
+    cell's value; other lines are reported with ``parsed`` false."""
+    first = (_labelled_rows(cells).filter(F.col("label") == CSAT_LABEL)
+             .withColumn("_r", F.row_number().over(Window.partitionBy("sheet").orderBy("row")))
+             .filter("_r = 1").select("sheet", "row"))
+    commented = (cells.filter((F.col("col") > 0) & F.col("comment").isNotNull())
+                 .join(first, ["sheet", "row"]).join(fill_period_headers(cells), ["sheet", "col"]))
+    lines = commented.select("sheet", "month", "col", F.col("value").alias("cell_value"),
+                             F.posexplode(F.split("comment", r"\r?\n")).alias("line_no", "line"))
+    lines = lines.filter(F.trim("line") != "")
+    score = F.regexp_replace(F.regexp_extract("line", RATING_LINE, 1), ",", ".").try_cast("double")
+    return lines.select("sheet", "month", "col", "line_no", "cell_value",
+                        score.alias("score"),
+                        F.nullif(F.regexp_extract("line", RATING_LINE, 2), F.lit("")).alias("company"),
+                        F.nullif(F.regexp_extract("line", RATING_LINE, 3), F.lit("")).alias("note"),
+                        score.isNotNull().alias("parsed"))
