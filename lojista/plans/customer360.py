@@ -37,6 +37,10 @@ from lojista.sources.tables import Tables
 DEFAULT_AS_OF = "2026-04-01"
 WEEKS = 8
 
+# Order columns the customer view reads.
+VIEW_ORDER_COLUMNS = ["order_id", "order_number", "account_id", "company_id", "created_at", "updated_at", "amount",
+                      "order_status", "payment_status", "is_paid", "is_canceled", "payment_method", "freight_quote"]
+
 # Company status codes and their labels; other codes have no label.
 STATUS_LABELS = {1: "active", 2: "deactivated"}
 
@@ -246,7 +250,11 @@ def run_customer_360_build(spark: SparkSession, root: str, as_of: str = DEFAULT_
     t = Tables(spark, root)
     tag = hashlib.sha1(root.encode()).hexdigest()[:12]
     table = VersionedTable(spark, output_path(spark, "customer_360", tag))
-    staged = customer_360_build(t, table.read(), as_of).checkpoint()
+    # Resolve order versions once: every branch of the view reads this
+    # narrow, checkpointed frame. It keeps its hash partitioning on
+    # order_id, so the version windows inside the branches add no shuffle.
+    cur = current_orders(t.shop_orders.select(*VIEW_ORDER_COLUMNS)).checkpoint()
+    staged = customer_360_build(t.with_table("shop_orders", cur), table.read(), as_of).checkpoint()
     verdicts = publish_gate(t.companies, t.shop_orders)
     publish_if_passing(verdicts, lambda: table.commit(staged))
     current = table.read()

@@ -89,3 +89,60 @@ def engagement_metrics(links: DataFrame, clicks: DataFrame) -> DataFrame:
     grain = F.when(F.col("_g") == 1, "total").otherwise("month")
     return (out.filter((F.col("_g") == 1) | F.col("month").isNotNull())
             .select("company_id", grain.alias("grain"), "month", "links", "clicks"))
+
+
+# Sale types of the weekly pivot; any other label counts as "other".
+SALE_TYPES = ("direct", "influenced")
+
+
+def weekly_sale_type_pivot(orders: DataFrame, label: str = "sale_type", event: str | None = None,
+                           sale_types: tuple[str, ...] = SALE_TYPES, other: str = "other") -> DataFrame:
+    """Weekly valid-order count and amount per account by sale type, and
+    optionally weekly counts of an open-ended event column as a map.
+
+    The pivot values are given, so Spark needs no extra pass to find them;
+    labels outside them fold into ``other``. The event map is built from a
+    per-(account, week, event) count, bounded by the number of event kinds.
+    """
+    v = valid_orders(orders).withColumn("week", _week_start("created_at"))
+    lab = F.lower(F.trim(F.col(label)))
+    v = v.withColumn("_type", F.when(lab.isin(*sale_types), lab).otherwise(F.lit(other)))
+    kinds = [*sale_types, other]
+    pivot = (v.groupBy("account_id", "week").pivot("_type", kinds)
+             .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("decimal(28,2)").alias("amount")))
+    pivot = pivot.fillna(0)
+    if event is None:
+        return pivot
+    events = (v.filter(F.col(event).isNotNull()).groupBy("account_id", "week", event)
+              .agg(F.count(F.lit(1)).alias("_n"))
+              .groupBy("account_id", "week")
+              .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct(event, "_n")))).alias("events")))
+    return pivot.join(events, ["account_id", "week"], "left").withColumn(
+        "events", F.coalesce("events", F.create_map().cast("map<string,bigint>")))
+
+
+def overlay_series(base: DataFrame, patch: DataFrame, keys: list[str], columns: list[str],
+                   month: str = "month", zero_missing: bool = False) -> DataFrame:
+    """Replace chosen measures of a per-key monthly series with a patch.
+
+    Months the patch has replace the base values of ``columns`` (other
+    columns keep the base); months only the patch has are added with zeros
+    elsewhere. With ``zero_missing``, keys present in the patch get zero
+    for ``columns`` in base months the patch lacks.
+    """
+    on = [*keys, month]
+    others = [c for c in base.columns if c not in on and c not in columns]
+    p = patch.select(*on, *[F.col(c).alias(f"_p_{c}") for c in columns], F.lit(True).alias("_in_patch"))
+    patched_keys = patch.select(*keys).distinct().withColumn("_key_patched", F.lit(True))
+    out = base.join(p, on, "full_outer").join(patched_keys, keys, "left")
+
+    def measure(c: str) -> Column:
+        if zero_missing:
+            fallback = F.when(F.coalesce("_key_patched", F.lit(False)), F.lit(0)).otherwise(F.col(c))
+        else:
+            fallback = F.col(c)
+        return F.when(F.col("_in_patch"), F.col(f"_p_{c}")).otherwise(F.coalesce(fallback, F.lit(0))).alias(c)
+
+    return out.select(*on, *[measure(c) for c in columns],
+                      *[F.coalesce(F.col(c), F.lit(0)).alias(c) if dict(base.dtypes)[c] != "string" else F.col(c)
+                        for c in others])

@@ -39,6 +39,13 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def with_table(self, name: str, df: DataFrame) -> "Tables":
+        """A copy whose ``name`` table is ``df`` (a staged or filtered
+        version of it); the other tables are shared."""
+        other = Tables(self.spark, self.root)
+        other._cache = {**self._cache, name: df}
+        return other
+
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
