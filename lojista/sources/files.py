@@ -23,6 +23,9 @@ from pyspark.sql import types as T
 SCRIPT_PREFIX = r"^\s*(?:(?:var|let|const)\s+)?[A-Za-z_$][\w$.]*\s*=\s*"
 SCRIPT_SUFFIX = r";?\s*$"
 
+# ISO timestamps with an optional fraction of up to six digits.
+CSV_TIMESTAMP_READ = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+
 
 def _schema(schema: T.StructType | str) -> T.StructType:
     return schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
@@ -37,6 +40,8 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType | str,
         return (spark.read.schema(struct)
                 .option("header", True).option("escape", '"').option("multiLine", multiline)
                 .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
+                .option("timestampFormat", CSV_TIMESTAMP_READ + "[XXX]")
+                .option("timestampNTZFormat", CSV_TIMESTAMP_READ)
                 .option("mode", "PERMISSIVE").csv(path))
     except AnalysisException:
         if optional:
