@@ -37,7 +37,8 @@ def _norm(v):
     if isinstance(v, (dt.date, str)):
         return v
     if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
+        # Maps are unordered: compare their (key, value) pairs sorted by key.
+        return tuple(sorted(((_norm(k), _norm(x)) for k, x in v.items()), key=repr))
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     if isinstance(v, (list, tuple)):
