@@ -81,3 +81,31 @@ ws AS (SELECT DISTINCT company_id, nullif(trim(workspace_id), '') AS workspace_i
 SELECT DISTINCT pc.order_id, ws.workspace_id FROM pc JOIN ws USING (company_id)
 WHERE pc.order_id IS NOT NULL AND ws.workspace_id IS NOT NULL
   AND pc.order_id NOT IN (SELECT order_id FROM purchases WHERE order_id IS NOT NULL)"""
+
+
+def purchase_lookup_requests(orders: DataFrame, receivables: DataFrame, settings: DataFrame) -> DataFrame:
+    """The purchase lookups to send: one row per (workspace, transaction,
+    order) for each paid card order, its receivables' transaction ids and
+    its company's payment workspaces, with the order context a report needs
+    (number, company, date, buyer, whether the company advances payments).
+    Orders without a workspace or a transaction id need no lookup."""
+    paid_card = (current_orders(orders)
+                 .filter(F.coalesce(F.col("is_paid"), F.lit(False)) & is_card_method("payment_method"))
+                 .select(blank_to_null("order_id").alias("order_id"), "order_number", "company_id",
+                         F.col("created_at").alias("order_created_at"), "buyer_name")
+                 .filter(F.col("order_id").isNotNull()))
+    txs = (receivables.select(blank_to_null("order_id").alias("order_id"),
+                              blank_to_null("transaction_id").alias("transaction_id"))
+           .filter(F.col("order_id").isNotNull() & F.col("transaction_id").isNotNull()).distinct())
+    spaces = (settings.select("company_id", blank_to_null("workspace_id").alias("workspace_id"), "advance_enabled")
+              .filter(F.col("workspace_id").isNotNull())
+              .groupBy("company_id", "workspace_id")
+              .agg(F.coalesce(F.bool_or("advance_enabled"), F.lit(False)).alias("advance_enabled")))
+    return (paid_card.join(txs, "order_id").join(spaces, "company_id")
+            .select("workspace_id", "transaction_id", "order_id", "order_number", "company_id",
+                    "order_created_at", "buyer_name", "advance_enabled"))
+
+
+def run_purchase_lookup_requests(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return purchase_lookup_requests(t.shop_orders, t.receivables, t.payment_settings)

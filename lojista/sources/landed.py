@@ -10,14 +10,16 @@ distributed scan each:
 * CRM pages: ``{"results": [{"id", "properties": {...}}], "paging": ...}``;
 * form-submission pages: ``{"results": [{"conversionId", "submittedAt",
   "values": [{"name", "value"}]}], "paging": ...}``, whose name/value pairs
-  become a map in which the last duplicate name wins.
+  become a map in which the last duplicate name wins;
+* purchase lookups: one provider answer per (workspace, transaction)
+  request, kept when it succeeded and holds a purchase.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,3 +87,64 @@ def _last_wins(values: str):
                                                            i.alias("i"))),
                     lambda e: F.array_position(F.transform(rev, lambda v: v["name"]), e["n"]) == e["i"] + 1)
     return F.map_from_entries(F.transform(keep, lambda e: F.struct(e["n"], e["v"])))
+
+
+# One landed purchase lookup: the request keys and the provider's raw answer.
+PURCHASE_RESPONSE_SCHEMA = (
+    "workspace_id string, transaction_id string, response struct<success: boolean, message: struct<purchase: struct<"
+    "id: string, status: string, amount: bigint, fee: bigint, currencyCode: string, installmentCount: int, "
+    "fundingType: string, network: string, cardEnding: string, holderName: string, source: string, "
+    "tags: array<string>, transactionIds: array<string>, created: string, updated: string, "
+    "installments: array<struct<id: string, amount: bigint, fee: bigint, due: string, nominalDue: string, "
+    "status: string, fundingType: string, isProtected: boolean, transactionIds: array<string>>>>>>")
+
+
+def read_purchase_responses(spark: SparkSession, path: str, requests: DataFrame) -> DataFrame:
+    """Purchases from landed lookup responses, with the order context of the
+    request that asked for them.
+
+    Each JSON line holds ``workspace_id``, ``transaction_id`` and the raw
+    ``response``. Failed responses and responses without a purchase give
+    no rows. Missing money and counts become 0, missing lists empty and
+    missing text blank; times become UTC timestamps. A lookup landed more
+    than once keeps its most recently updated answer. Only responses to
+    ``requests`` (a frame keyed by ``workspace_id`` and ``transaction_id``)
+    are kept, each joined to its request row.
+    """
+    raw = spark.read.schema(PURCHASE_RESPONSE_SCHEMA).json(path)
+    p = F.col("response.message.purchase")
+    ok = raw.filter(F.coalesce(F.col("response.success"), F.lit(False)) & p.isNotNull() & p["id"].isNotNull())
+
+    def text(c):
+        return F.coalesce(c, F.lit(""))
+
+    def cents(c):
+        return F.coalesce(c, F.lit(0)).cast("bigint")
+
+    def ids(c):
+        return F.coalesce(c, F.array().cast("array<string>"))
+
+    inst = F.transform(F.coalesce(p["installments"], F.array()), lambda i: F.struct(
+        text(i["id"]).alias("id"), cents(i["amount"]).alias("amount_cents"), cents(i["fee"]).alias("fee_cents"),
+        i["due"].try_cast("timestamp_ntz").alias("due"),
+        i["nominalDue"].try_cast("timestamp_ntz").alias("nominal_due"), text(i["status"]).alias("status"),
+        text(i["fundingType"]).alias("funding_type"),
+        F.coalesce(i["isProtected"], F.lit(False)).alias("is_protected"),
+        ids(i["transactionIds"]).alias("transaction_ids")))
+    purchases = ok.select(
+        "workspace_id", "transaction_id",
+        p["id"].alias("purchase_id"), text(p["status"]).alias("status"),
+        cents(p["amount"]).alias("amount_cents"), cents(p["fee"]).alias("fee_cents"),
+        text(p["currencyCode"]).alias("currency_code"),
+        F.coalesce(p["installmentCount"], F.lit(0)).alias("installment_count"),
+        text(p["fundingType"]).alias("funding_type"), text(p["network"]).alias("network"),
+        text(p["cardEnding"]).alias("card_ending"), text(p["holderName"]).alias("holder_name"),
+        text(p["source"]).alias("source"), ids(p["tags"]).alias("tags"),
+        ids(p["transactionIds"]).alias("transaction_ids"),
+        p["created"].try_cast("timestamp_ntz").alias("created_at"),
+        F.coalesce(p["updated"], p["created"]).try_cast("timestamp_ntz").alias("updated_at"),
+        inst.alias("installments"))
+    w = Window.partitionBy("workspace_id", "transaction_id").orderBy(
+        F.col("updated_at").desc_nulls_last(), F.col("purchase_id"))
+    latest = purchases.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+    return requests.join(latest, ["workspace_id", "transaction_id"])

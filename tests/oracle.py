@@ -21,7 +21,9 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def _norm(v, dict_is_map: bool = True):
+    """Comparable form of a value. Spark returns maps as dicts and structs as
+    rows; DuckDB returns both as dicts, so its caller says which it is."""
     if v is None:
         return None
     if isinstance(v, bool):
@@ -37,12 +39,14 @@ def _norm(v):
     if isinstance(v, (dt.date, str)):
         return v
     if isinstance(v, dict):
-        # Maps are unordered: compare their (key, value) pairs sorted by key.
-        return tuple(sorted(((_norm(k), _norm(x)) for k, x in v.items()), key=repr))
+        if dict_is_map:
+            # Maps are unordered: compare their (key, value) pairs sorted by key.
+            return tuple(sorted(((_norm(k), _norm(x)) for k, x in v.items()), key=repr))
+        return tuple(_norm(x, dict_is_map) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, dict_is_map) for x in v)
     return v
 
 
@@ -54,7 +58,8 @@ def sql_rows(sql: str, data_dir: str):
     con = duck(data_dir)
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
-    return [tuple(_norm(x) for x in r) for r in cur.fetchall()], cols
+    is_map = [str(d[1]).upper().startswith("MAP") for d in cur.description]
+    return [tuple(_norm(x, m) for x, m in zip(r, is_map)) for r in cur.fetchall()], cols
 
 
 def assert_same(df, sql: str, data_dir: str, min_rows: int = 1):
