@@ -24,13 +24,30 @@ RECOMMENDED_CONF = {
 }
 
 
+# Sizing for large inputs (terabytes over hundreds of executors): larger
+# scan splits, a high initial shuffle width that adaptive execution coalesces
+# down to ~256 MB partitions, and run-time broadcasts only of join sides
+# measured below 64 MB after their shuffle stage.
+LARGE_INPUT_CONF = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8000",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
 def build_session(app: str = "lojista", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the recommended settings."""
+                  conf: dict[str, str] | None = None, large_input: bool = False) -> SparkSession:
+    """Create or reuse a session with the recommended settings (plus the
+    large-input sizing when ``large_input``)."""
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     settings = dict(RECOMMENDED_CONF)
+    if large_input:
+        settings.update(LARGE_INPUT_CONF)
     settings.setdefault("spark.ui.enabled", "false")
     settings.update(conf or {})
     for key, value in settings.items():
