@@ -11,9 +11,10 @@ from lojista.functions.identifiers import digits, phone_digits, phone_key, tax_b
 from lojista.functions.text import light_key, squish, strong_key
 from lojista.operators.accounts import module_flags
 from lojista.operators.graph import connected_components, star_edges
-from lojista.operators.matching import containment_pairs, token_scores
+from lojista.operators.matching import best_token_match, containment_pairs, pair_token_scores
 from lojista.operators.versions import current_orders, latest_ticket_versions
 from lojista.plans.sql_common import CURRENT_ORDERS_CTE
+from lojista.session import ensure_checkpoint_dir
 from lojista.sources.tables import Tables
 
 
@@ -288,20 +289,25 @@ def ticket_company_match(tickets: DataFrame, companies: DataFrame, min_len: int
     then the smallest company id. Matching runs on distinct keys."""
     tk = ticket_company_names(tickets).select("ticket_id", light_key("company_name").alias("_tk"))
     ck = companies.select("company_id", light_key("name").alias("_ck")).filter(F.col("_ck").isNotNull())
-    tkeys = tk.filter(F.col("_tk").isNotNull()).select("_tk").distinct()
-    ckeys = ck.select("_ck").distinct()
-    scores = token_scores(tkeys, ckeys, "_tk", "_tk", "_ck", "_ck")
-    exact = tkeys.join(ckeys, tkeys._tk == ckeys._ck).select("_tk", "_ck", F.lit(1).alias("tier"))
+    # Every tier reads the distinct keys several times; they are staged once
+    # on shared storage instead of being rebuilt from the raw tables.
+    ensure_checkpoint_dir(tk.sparkSession)
+    tkeys = tk.filter(F.col("_tk").isNotNull()).select("_tk").distinct().checkpoint()
+    # Distinct company keys with their smallest company id, the tie-break.
+    ckeys = ck.groupBy("_ck").agg(F.min("company_id").alias("_first")).checkpoint()
+    exact = tkeys.join(ckeys.select("_ck"), tkeys._tk == ckeys._ck).select("_tk", "_ck", F.lit(1).alias("tier"))
     contained = (containment_pairs(tkeys, ckeys, "_tk", "_tk", "_ck", "_ck", k=min_len, min_inner=min_len)
                  .unionByName(containment_pairs(ckeys, tkeys, "_ck", "_ck", "_tk", "_tk", k=min_len,
                                                 min_inner=min_len))
                  .filter(F.col("_tk") != F.col("_ck")).distinct()
                  .select("_tk", "_ck", F.lit(2).alias("tier")))
-    by_tokens = scores.filter(F.col("score") >= min_score).select("_tk", "_ck", F.lit(3).alias("tier"))
-    cands = (exact.unionByName(contained).unionByName(by_tokens)
-             .join(scores, ["_tk", "_ck"], "left")
-             .withColumn("score", F.coalesce("score", F.lit(0)))
-             .join(ck, "_ck"))
+    named = exact.unionByName(contained)
+    named = named.join(pair_token_scores(named, tkeys, ckeys, "_tk", "_tk", "_ck", "_ck"), ["_tk", "_ck"])
+    # The token tier needs only each ticket key's best company key, found
+    # without pairing keys that share nothing but frequent words.
+    by_tokens = (best_token_match(tkeys, ckeys, "_tk", "_tk", "_ck", "_ck", "_first", min_score=min_score)
+                 .select("_tk", "_ck", F.lit(3).alias("tier"), "score"))
+    cands = named.unionByName(by_tokens).join(ck, "_ck")
     best = _best(cands, "_tk", [F.col("tier").asc(), F.col("score").desc(), F.col("company_id").asc()])
     return tk.join(best, "_tk").select("ticket_id", "company_id", F.col("tier").cast("int"),
                                        F.col("score").cast("int"))

@@ -1,8 +1,10 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from lojista.operators.graph import connected_components, star_edges
-from lojista.operators.matching import containment_pairs, token_scores
+from lojista.operators.matching import best_token_match, containment_pairs, token_scores
 from lojista.plans import identity
 from tests.oracle import assert_same
 
@@ -107,3 +109,47 @@ def test_subject_names(spark):
     df = spark.createDataFrame(rows, "subject string, want string")
     for r in df.select("want", identity.subject_company_name("subject").alias("got")).collect():
         assert r.got == r.want
+
+
+def _best_by_brute_force(left, right, min_score):
+    """Best right key per left key from all pairs scored in Python."""
+    def score(a, b):
+        ta = [t for t in a.split(" ") if len(t) >= 3]
+        tb = [t for t in b.split(" ") if len(t) >= 3]
+        return sum(2 if x == y else 1 if (x.startswith(y) or y.startswith(x)) else 0 for x in ta for y in tb)
+    out = {}
+    for lk in left:
+        cands = [(-score(lk, rk), order, rk) for rk, order in right.items() if score(lk, rk) >= min_score]
+        if cands:
+            s, _, rk = min(cands)
+            out[lk] = (rk, -s)
+    return out
+
+
+@pytest.mark.parametrize("hot", [0, 1, 2, 1000])
+def test_best_token_match_equals_brute_force(spark, hot):
+    # Made-up names: frequent words ("loja", "moda"), prefixes and repeats.
+    left = ["loja moda centro", "moda moda", "loja", "casa bela", "comercio", "com", "bel bela", "xyz", "ab loja"]
+    right = {"loja moda": 5, "loja da moda centro": 3, "moda center": 1, "casa bela loja": 2, "comercial casa": 4,
+             "loja loja": 6, "bela moda": 7, "comercio moda": 8, "moda": 9, "loja centro": 10}
+    ldf = spark.createDataFrame([(k,) for k in left], "l string")
+    rdf = spark.createDataFrame(list(right.items()), "r string, o int")
+    got = {r.l: (r.r, r.score) for r in best_token_match(ldf, rdf, "l", "l", "r", "r", "o", min_score=2,
+                                                          hot_postings=hot).collect()}
+    assert got == _best_by_brute_force(left, right, 2)
+
+
+def test_best_token_match_on_tables(spark, data_root):
+    from lojista.functions.text import light_key
+    from lojista.plans.identity import ticket_company_names
+    from lojista.sources.tables import Tables
+    t = Tables(spark, os.path.join(data_root, "odd"))
+    tk = (ticket_company_names(t.tickets).select(light_key("company_name").alias("l"))
+          .filter(F.col("l").isNotNull()).distinct())
+    ck = (t.companies.select(light_key("name").alias("r"), "company_id").filter(F.col("r").isNotNull())
+          .groupBy("r").agg(F.min("company_id").alias("o")))
+    left = [r.l for r in tk.collect()]
+    right = {r.r: r.o for r in ck.collect()}
+    got = {r.l: (r.r, r.score) for r in best_token_match(tk, ck, "l", "l", "r", "r", "o", min_score=2,
+                                                          hot_postings=3).collect()}
+    assert got == _best_by_brute_force(left, right, 2)
