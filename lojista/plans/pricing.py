@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from lojista.functions.identifiers import digits
 from lojista.functions.text import light_key
 from lojista.operators.matching import containment_pairs
+from lojista.session import ensure_checkpoint_dir
 
 # Words that mark an add-on line rather than a plan.
 ADDON_PATTERN = r"(?i)(assistente|integra[cç][aã]o|pacote)"
@@ -82,8 +83,11 @@ def match_plans(companies: DataFrame, lines: DataFrame, addon_pattern: str = ADD
     plans = main_plan(latest_edition(lines), addon_pattern).withColumn("_root", F.substring("tax_digits", 1, 8)) \
         .withColumn("_nk", light_key("name"))
     plan_cols = ["tax_digits", "sheet", "line_no", "name", "description", "billed_total", "all_lines"]
-    comp = companies.select("company_id", digits("tax_id").alias("_cd"), light_key("name").alias("_ck"))
-    p = plans.select(*plan_cols, "_root", "_nk")
+    # Each tier reads both keyed sides; they are staged once on shared
+    # storage instead of being rebuilt from the sources per tier.
+    ensure_checkpoint_dir(companies.sparkSession)
+    comp = companies.select("company_id", digits("tax_id").alias("_cd"), light_key("name").alias("_ck")).checkpoint()
+    p = plans.select(*plan_cols, "_root", "_nk").checkpoint()
     by_id = comp.join(p, comp._cd == p.tax_digits).select("company_id", *plan_cols, F.lit(1).alias("tier"))
     by_root = (comp.filter(F.length("_cd") >= 14).join(p, F.substring(comp._cd, 1, 8) == p._root)
                .select("company_id", *plan_cols, F.lit(2).alias("tier")))
