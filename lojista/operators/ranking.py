@@ -29,8 +29,8 @@ def page(df: DataFrame, order: Sequence[Column], page_no: int, size: int,
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
-    """Dense 1-based row numbers under a total ``order`` without moving the
-    whole table into one task.
+    """Dense 1-based row numbers (BIGINT) under a total ``order`` without
+    moving the whole table into one task.
 
     Rows are range-partitioned on the order, numbered inside each range, and
     shifted by the row count of all earlier ranges (one row per partition,
@@ -46,5 +46,5 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     return (local.join(F.broadcast(offsets), "_pid")
-            .withColumn(rank_col, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("int"))
+            .withColumn(rank_col, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("bigint"))
             .drop("_pid", "_local", "_off"))
