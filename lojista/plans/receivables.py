@@ -70,10 +70,10 @@ ADV_CTE = """adv AS (SELECT DISTINCT company_id FROM payment_settings
          WHERE coalesce(advance_enabled, false) OR coalesce(advance_rate > 0, false))"""
 
 ELIGIBLE_INSTALLMENTS_SQL = "WITH " + COLLAPSED_CTE + ",\n" + ADV_CTE + """
-SELECT receivable_id, order_id, company_id, account_id, net, company_id IN (SELECT company_id FROM adv) AS advanced
+SELECT receivable_id, order_id, company_id, account_id, net, coalesce(company_id IN (SELECT company_id FROM adv), false) AS advanced
 FROM col
 WHERE nullif(trim(order_id), '') IS NOT NULL
-  AND ((net <> 0 AND account_id IN (SELECT account_id FROM accounts)) OR company_id IN (SELECT company_id FROM adv))"""
+  AND ((net <> 0 AND account_id IN (SELECT account_id FROM accounts)) OR coalesce(company_id IN (SELECT company_id FROM adv), false))"""
 
 
 def order_receivables(receivables: DataFrame, settings: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ SELECT order_id, count(*)::BIGINT AS installments, count(paid_at)::BIGINT AS pai
        coalesce(sum(net), 0)::DECIMAL(28,2) AS net, coalesce(sum(gross), 0)::DECIMAL(28,2) AS gross,
        coalesce(sum(fee), 0)::DECIMAL(28,2) AS fee,
        count(*) FILTER (WHERE paid_at IS NULL) = 0 AS all_paid,
-       bool_or(company_id IN (SELECT company_id FROM adv) OR coalesce(advance_fee > 0, false)) AS advanced
+       bool_or(coalesce(company_id IN (SELECT company_id FROM adv), false) OR coalesce(advance_fee > 0, false)) AS advanced
 FROM col WHERE nullif(trim(order_id), '') IS NOT NULL GROUP BY order_id"""
 
 
@@ -142,7 +142,7 @@ def run_receivables_ledger(spark: SparkSession, root: str, provider: str = "gate
 
 
 RECEIVABLES_LEDGER_SQL = "WITH " + COLLAPSED_CTE + ",\n" + ADV_CTE + ",\n" + CURRENT_ORDERS_CTE + """,
-l AS (SELECT *, company_id IN (SELECT company_id FROM adv) OR coalesce(advance_fee > 0, false) AS advanced
+l AS (SELECT *, coalesce(company_id IN (SELECT company_id FROM adv), false) OR coalesce(advance_fee > 0, false) AS advanced
       FROM col WHERE lower(trim(provider)) = 'gateway_a' AND nullif(trim(order_id), '') IS NOT NULL)
 SELECT l.receivable_id, l.order_id, l.company_id, l.number, l.due_at - INTERVAL 3 HOUR AS due_at,
        l.paid_at - INTERVAL 3 HOUR AS paid_at, l.buyer_paid_at - INTERVAL 3 HOUR AS buyer_paid_at, l.status,

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +25,14 @@ def test_receivable_reports_match_sql(spark, medium_dir, name, job, sql):
     assert_same(job(spark, medium_dir), sql, medium_dir)
 
 
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_receivable_reports_match_sql_on_odd_rows(spark, data_root, name, job, sql):
+    """Nulls, repeated rows and repeated keys: rows without a company are
+    not advanced, never unknown."""
+    odd = os.path.join(data_root, "odd")
+    assert_same(job(spark, odd), sql, odd, min_rows=0)
+
+
 def test_upsert_job_matches_sql(spark, small_dir):
     assert_same(receivables.run_receivables_upsert(spark, small_dir), receivables.RECEIVABLES_UPSERT_SQL, small_dir)
 
