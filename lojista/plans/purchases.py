@@ -3,7 +3,7 @@ flattened and numbered, and the lookups still to request."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lojista.functions.status import is_card_method
@@ -13,12 +13,35 @@ from lojista.plans.sql_common import CURRENT_ORDERS_CTE
 from lojista.sources.tables import Tables
 
 
+def snapshot_order(columns: list[str] | None = None) -> list[Column]:
+    """Newest snapshot first: greatest generation time, then update time,
+    then status. Snapshots equal in all three can still differ (a second
+    delivery missing fields), so the most complete one wins: metadata
+    present, fewer undated instalments, a fee, then the tags text. The pick
+    never depends on arrival or task order. With ``columns``, tie-breakers
+    on fields the frame lacks are left out."""
+    have = set(columns) if columns is not None else None
+
+    def has(c: str) -> bool:
+        return have is None or c in have
+
+    order = [F.col("generated_at").desc_nulls_last(), F.col("updated_at").desc_nulls_last(),
+             F.col("status").desc_nulls_last()]
+    if has("metadata_json"):
+        order.append(F.col("metadata_json").desc_nulls_last())
+    if has("installments"):
+        order.append(F.when(F.col("installments").isNull(), F.lit(0)).otherwise(
+            F.size(F.filter("installments", lambda x: x["due"].isNull()))).asc())
+    if has("fee_cents"):
+        order.append(F.col("fee_cents").desc_nulls_last())
+    if has("tags"):
+        order.append(F.coalesce(F.array_join("tags", ","), F.lit("")).desc())
+    return order
+
+
 def newest_snapshots(purchases: DataFrame) -> DataFrame:
-    """The newest snapshot of each purchase: greatest generation time, then
-    update time, then status."""
-    return latest_per_key(purchases, ["purchase_id"],
-                          [F.col("generated_at").desc_nulls_last(), F.col("updated_at").desc_nulls_last(),
-                           F.col("status").desc_nulls_last()])
+    """The newest snapshot of each purchase under :func:`snapshot_order`."""
+    return latest_per_key(purchases, ["purchase_id"], snapshot_order(purchases.columns))
 
 
 def flatten_installments(snapshots: DataFrame) -> DataFrame:
@@ -43,9 +66,13 @@ def run_purchase_installments_flatten(spark: SparkSession, root: str) -> DataFra
     return purchase_installments_flatten(Tables(spark, root).purchases)
 
 
+# The snapshot order in SQL: newest, then the most complete payload.
+SNAPSHOT_ORDER_SQL = """generated_at DESC NULLS LAST, updated_at DESC NULLS LAST, status DESC NULLS LAST,
+  metadata_json DESC NULLS LAST, coalesce(len(list_filter(installments, lambda x: x.due IS NULL)), 0) ASC,
+  fee_cents DESC NULLS LAST, coalesce(array_to_string(tags, ','), '') DESC"""
+
 NEWEST_SNAPSHOTS_CTE = """ns AS (SELECT * EXCLUDE (rn_) FROM (
-  SELECT *, row_number() OVER (PARTITION BY purchase_id ORDER BY generated_at DESC NULLS LAST,
-                               updated_at DESC NULLS LAST, status DESC NULLS LAST) AS rn_
+  SELECT *, row_number() OVER (PARTITION BY purchase_id ORDER BY """ + SNAPSHOT_ORDER_SQL + """) AS rn_
   FROM purchases) WHERE rn_ = 1)"""
 
 PURCHASE_INSTALLMENTS_FLATTEN_SQL = "WITH " + NEWEST_SNAPSHOTS_CTE + """,

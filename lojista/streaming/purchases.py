@@ -12,8 +12,8 @@ delivered twice. Each micro-batch:
    batch replaces what a failed attempt left instead of adding to it;
 2. upserts the current table with the newest snapshot of each purchase in
    the batch (greatest ``generated_at``, then ``updated_at``, then
-   ``status``), but only where it is newer than the stored row: a late,
-   older payload changes history only. The current table is committed as a
+   ``status``, then the most complete payload), but only where it sorts
+   before the stored row: a late, older payload changes history only. The current table is committed as a
    new version stamped with the batch id; replays are skipped.
 """
 
@@ -25,6 +25,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lojista.plans.purchases import SNAPSHOT_ORDER_SQL, snapshot_order
 from lojista.session import output_path
 from lojista.sinks.versioned import VersionedTable
 from lojista.sources.tables import stream_table
@@ -39,19 +40,6 @@ def content_key(columns: list[str]) -> Column:
     return F.sha2(F.to_json(F.struct(*columns)), 256)
 
 
-def _snapshot_order() -> list[Column]:
-    return [F.col("generated_at").desc_nulls_last(), F.col("updated_at").desc_nulls_last(),
-            F.col("status").desc_nulls_last()]
-
-
-def _is_newer(a: str, b: str) -> Column:
-    """Snapshot ``a`` sorts after ``b`` under (generated_at, updated_at, status)."""
-    ga, gb = F.col(f"{a}.generated_at"), F.col(f"{b}.generated_at")
-    ua, ub = F.col(f"{a}.updated_at"), F.col(f"{b}.updated_at")
-    sa, sb = F.coalesce(F.col(f"{a}.status"), F.lit("")), F.coalesce(F.col(f"{b}.status"), F.lit(""))
-    return (ga > gb) | ((ga == gb) & ((ua > ub) | ((ua == ub) & (sa > sb))))
-
-
 def append_history(batch: DataFrame, history_path: str, batch_id: int) -> None:
     spark = batch.sparkSession
     cols = [c for c in batch.columns]
@@ -72,18 +60,20 @@ def upsert_current(batch: DataFrame, table: VersionedTable, batch_id: int) -> No
     done = table.last_batch()
     if done is not None and key <= done:
         return
-    w = Window.partitionBy("purchase_id").orderBy(*_snapshot_order())
+    w = Window.partitionBy("purchase_id").orderBy(*snapshot_order(batch.columns))
     newest = batch.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
     current = table.read()
     if current is None:
         table.commit(newest, batch=key)
         return
-    stored = current.select("purchase_id", "generated_at", "updated_at", "status")
-    winners = (newest.alias("n").join(stored.alias("c"), "purchase_id", "left")
-               .filter(F.col("c.generated_at").isNull() & F.col("c.updated_at").isNull()
-                       | _is_newer("n", "c"))
-               .select("n.*"))
-    merged = current.join(winners.select("purchase_id"), "purchase_id", "left_anti").unionByName(winners)
+    # The stored row of each touched purchase competes with the batch's
+    # newest under the same order; on a full tie the stored row stays, so a
+    # late or repeated payload never replaces what is current.
+    touched = current.join(newest.select("purchase_id"), "purchase_id", "left_semi")
+    contest = touched.withColumn("_stored", F.lit(1)).unionByName(newest.withColumn("_stored", F.lit(0)))
+    pick = Window.partitionBy("purchase_id").orderBy(*snapshot_order(batch.columns), F.col("_stored").desc())
+    winners = contest.withColumn("_rn", F.row_number().over(pick)).filter("_rn = 1").drop("_rn", "_stored")
+    merged = current.join(newest.select("purchase_id"), "purchase_id", "left_anti").unionByName(winners)
     table.commit(merged, batch=key)
 
 
@@ -142,5 +132,5 @@ SELECT purchase_id, workspace_id, transaction_id, order_id, status, amount_cents
        to_json(tags)::VARCHAR AS tags, metadata_json, generated_at,
        coalesce(len(installments), 0)::INTEGER AS installment_count
 FROM (SELECT *, row_number() OVER (PARTITION BY purchase_id
-                                   ORDER BY generated_at DESC, updated_at DESC, status DESC) AS rn
+                                   ORDER BY """ + SNAPSHOT_ORDER_SQL + """) AS rn
       FROM purchases) WHERE rn = 1"""
