@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -78,27 +78,31 @@ def row_chunks(offsets: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[
         first = last
 
 
-def hash_words(raw: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of consecutive rows, and where each row's words begin (one more at the end)."""
-    begin, end = int(offsets[0]), int(offsets[-1])
-    low = _LOWER[raw[begin:end]]
-    edges = offsets - begin
-    if not len(low):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each span of 64-bit values; equal spans hash alike wherever they stand."""
+    power, inverse = _power_tables(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * power[:len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
+def word_edges(low: np.ndarray, edges: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every word; ``edges`` are the offsets where rows begin, which also end words."""
     inside = word_bytes[low]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
-    heads = edges[:-1][edges[:-1] < edges[1:]]
-    opens[heads] = inside[heads]
-    tails = edges[1:][edges[:-1] < edges[1:]] - 1
-    closes[tails] = inside[tails]
-    starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    power, inverse = _power_tables(len(low) + 1)
-    sums = np.zeros(len(low) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[low] * power[:len(low)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
-    return hashes, np.searchsorted(starts, edges)
+    filled = edges[:-1] < edges[1:]
+    heads, tails = edges[:-1][filled], edges[1:][filled] - 1
+    opens[heads], closes[tails] = inside[heads], inside[tails]
+    return np.flatnonzero(opens), np.flatnonzero(closes) + 1
+
+
+def hash_words(raw: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of consecutive rows, and where each row's words begin (one more at the end)."""
+    low, edges = _LOWER[raw[offsets[0]:offsets[-1]]], offsets - offsets[0]
+    starts, ends = word_edges(low, edges, word_bytes)
+    return span_hashes(_BYTE_VALUES[low], starts, ends), np.searchsorted(starts, edges)
 
 
 def text_words(column: pa.Array, word_bytes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
