@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import os
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, partial
 from itertools import chain
@@ -245,6 +246,7 @@ def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 
-def run_round_trip(spark: SparkSession, tables_dir: str, ranks_path: str) -> DataFrame:
-    """Token counts and digests of all documents."""
+def run_round_trip(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Token counts and digests of all documents; the ranks default to a file in ``TOKENIZER_DIR``."""
+    ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return round_trip(spark.read.parquet(f"{tables_dir}/documents.parquet"), ranks_path)

@@ -137,8 +137,12 @@ def read_documents(files: DataFrame, folder: str) -> DataFrame:
     return spread(starts).mapInArrow(partial(_read, folder=folder), "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def run_token_files(spark: SparkSession, tables_dir: str, tokenizer: str) -> DataFrame:
-    """Write all documents as token files and list what the files hold."""
+def run_token_files(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents as token files and list what the files hold.
+
+    The tokenizer defaults to a file in ``TOKENIZER_DIR``.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     folder = new_folder(spark, "tokens")
     files = write_token_files(spark.read.parquet(f"{tables_dir}/documents.parquet"), folder, tokenizer, end_id=0)
     return read_documents(files, folder)
