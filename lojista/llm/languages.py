@@ -90,8 +90,8 @@ def _predict(batches: Iterator[pa.RecordBatch], languages: list[str], weights: n
     for batch in batches:
         scores = np.concatenate([_unit(held) @ weights for _, held in presence(batch.column("text"))])
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns, pa.array(names[scores.argmax(axis=1)], pa.string()), pa.array(scores.max(axis=1).clip(0, 1).astype(float))],
-            [*batch.schema.names, "lang_pred", "score"])
+            [*batch.select(["doc_id", "readable"]).columns, pa.array(names[scores.argmax(axis=1)], pa.string()), pa.array(scores.max(axis=1).clip(0, 1).astype(float))],
+            ["doc_id", "readable", "lang_pred", "score"])
 
 
 def held_out(doc_id: Column) -> Column:
@@ -100,19 +100,18 @@ def held_out(doc_id: Column) -> Column:
 
 
 def predict(docs: DataFrame, languages: list[str], weights: np.ndarray) -> DataFrame:
-    """``doc_id, text, lang_pred, score`` for each document; ``score`` (0 to 1) is the winning regression's value.
+    """``doc_id, lang_pred, score`` for each document; ``score`` (0 to 1) is the winning regression's value.
 
     Texts that are null or hold no letter get ``und`` and 0, and so do all when no
     language was learned.
     """
-    docs = docs.select("doc_id", "text")
     if not languages:
-        return docs.select("*", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    found = docs.mapInArrow(partial(_predict, languages=languages, weights=weights),
-                            "doc_id long, text string, lang_pred string, score double")
-    readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return found.select("doc_id", "text", F.when(readable, F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
-                        F.when(readable, F.col("score")).otherwise(0.0).alias("score"))
+        return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("readable")
+    found = docs.select("doc_id", "text", readable).mapInArrow(partial(_predict, languages=languages, weights=weights),
+                                                               "doc_id long, readable boolean, lang_pred string, score double")
+    return found.select("doc_id", F.when(F.col("readable"), F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
+                        F.when(F.col("readable"), F.col("score")).otherwise(0.0).alias("score"))
 
 
 def run_predict(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lojista.llm.storage import spread, stage
-from lojista.llm.words import SPACED, mix, runs, text_words
+from lojista.llm.words import SPACED, mix, runs, slices, text_words
 from lojista.operators.graph import connected_components
 
 BAND_ROWS = 5
@@ -81,7 +81,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], width: int, bands: int) -> It
     shifts = rng.integers(0, 2**32, hashes, dtype=np.uint32)
     keys = mix(np.arange(1, BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
     salt = mix(np.arange(bands, dtype=np.uint64) + np.uint64(99))
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole)):
         n = batch.num_rows
         sizes, low, high = np.zeros(n, np.int64), np.zeros(n, np.uint64), np.zeros(n, np.uint64)
         mins = np.zeros((n, hashes), np.uint32)
@@ -134,8 +134,9 @@ def _linked(batches: Iterator[pa.RecordBatch], percent: int, least: np.ndarray)
     hashes = len(least) - 1
     for batch in batches:
         links: list[tuple[int, int]] = []
-        for row in batch.to_pylist():
-            left, right = row["left"], row["right"]
+        for number in range(batch.num_rows):  # one at a time, as blocks are large
+            left, right = (batch.column(side)[number].as_py() for side in ("left", "right"))
+            right = right or left  # a block is compared with itself, too
             a, b = (np.frombuffer(b"".join(x["signature"] for x in side), np.uint8).reshape(len(side), hashes)
                     for side in (left, right))
             x, y = np.nonzero(np.array([i["node"] for i in left])[:, None] != np.array([i["node"] for i in right]))
@@ -210,7 +211,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
     blocks = stage(blocks, "blocks")
     pairs = (blocks.select("bucket", F.col("block").alias("i"), F.col("members").alias("left"))
              .join(blocks.select("bucket", F.col("block").alias("j"), F.col("members").alias("right")), "bucket")
-             .filter("i <= j").select("left", "right"))
+             .filter("i <= j").select("left", F.when(F.col("i") < F.col("j"), F.col("right")).alias("right")))
     links = stage(spread(pairs).mapInArrow(partial(_linked, percent=percent, least=least_matches(threshold, miss, hashes)),
                                            "src long, dst long").distinct(), "links")
     found = connected_components(links.select(F.col("src").alias("node")).union(links.select("dst")).distinct(), links)
