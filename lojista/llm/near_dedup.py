@@ -167,7 +167,8 @@ def _linked(batches: Iterator[pa.RecordBatch], percent: int, least: np.ndarray)
                     reached |= beyond
                     edge = np.flatnonzero(beyond)
                 waiting &= ~reached
-                links += [(members[head]["node"], members[i]["node"]) for i in np.flatnonzero(reached) if i != head]
+                group = sorted({members[i]["node"] for i in np.flatnonzero(reached)})
+                links += [(group[0], node) for node in group[1:]]
         if links:
             yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*links)], ["src", "dst"])
 
@@ -214,6 +215,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
              .filter("i <= j").select("left", F.when(F.col("i") < F.col("j"), F.col("right")).alias("right")))
     links = stage(spread(pairs).mapInArrow(partial(_linked, percent=percent, least=least_matches(threshold, miss, hashes)),
                                            "src long, dst long").distinct(), "links")
+    # Blocks of one bucket have their own first members. With each document's links moved to the
+    # smallest of them, few links are left to follow.
+    least = links.groupBy("dst").agg(F.min("src").alias("least"))
+    links = stage(links.join(least, "dst").filter("src <> least").select(F.col("least").alias("src"), F.col("src").alias("dst"))
+                  .union(least.select("least", "dst")).distinct(), "stars")
     found = connected_components(links.select(F.col("src").alias("node")).union(links.select("dst")).distinct(), links)
 
     groups = (classes.join(found, "node", "left")
