@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accented Latin letters and their plain forms, position by position.
-ACCENTED = "áàâãäåāéèêëēíìîïīóòôõöøōúùûüūçñýÿÁÀÂÃÄÅĀÉÈÊËĒÍÌÎÏĪÓÒÔÕÖØŌÚÙÛÜŪÇÑÝŸ"
-PLAIN = "aaaaaaaeeeeeiiiiiooooooouuuuucnyyAAAAAAAEEEEEIIIIIOOOOOOOUUUUUCNYY"
+# Latin letters with marks and their plain forms, position by position: all that Unicode
+# takes apart into an ASCII letter and marks, and those with a stroke, which it leaves whole.
+_PARTS = {chr(code): unicodedata.normalize("NFD", chr(code))[0] for code in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00))}
+_PARTS = {letter: plain for letter, plain in _PARTS.items() if plain.isascii()} | dict(zip("øØłŁđĐħĦŧŦı", "oOlLdDhHtTi"))
+ACCENTED, PLAIN = "".join(_PARTS), "".join(_PARTS.values())
 
 # Trade and legal words dropped from the strong company-name key.
 LEGAL_WORDS = ("ltda", "me", "eireli", "sa", "epp", "loja", "store", "oficial")
@@ -61,4 +64,4 @@ def upper_clean(c: str | Column) -> Column:
 
 def contains_folded(c: str | Column, needle: str) -> Column:
     """Case- and accent-blind substring test; NULL text never matches."""
-    return F.coalesce(F.contains(fold(c), F.lit(needle)), F.lit(False))
+    return F.coalesce(F.contains(fold(c), F.lower(strip_accents(F.lit(needle)))), F.lit(False))

@@ -23,22 +23,21 @@ def star_edges(members: DataFrame, node: str, block: str, min_size: int = 2,
             .select(F.col(node).alias("src"), F.col("_head").alias("dst")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
-                         max_iterations: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
     """``(node, component)`` where ``component`` is the smallest node id of
     the node's connected component.
 
     Min-label propagation with pointer jumping: each round every node takes
     the smallest label among itself and its neighbours, then the label of
     its label. Labels are checkpointed every round so lineage stays short and
-    a lost executor recomputes one round only. Raises if it has not converged
-    after ``max_iterations`` rounds.
+    a lost executor recomputes one round only. Rounds go on until no label
+    changes.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     e = edges.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
     both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
     labels = nodes.select(F.col(node).alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
-    for _ in range(max_iterations):
+    while True:
         offers = (both.join(labels.withColumnRenamed("v", "src"), "src")
                   .select(F.col("dst").alias("v"), "label"))
         step = labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label"))
@@ -51,4 +50,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
         labels = new
         if changed == 0:
             return labels.select(F.col("v").alias(node), F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")

@@ -21,7 +21,7 @@ def parcel_costs(costs: DataFrame) -> DataFrame:
     parts = F.split(F.col("parcel_key"), "_", 2)
     keyed = costs.select(
         F.nullif(squish(parts[0]), F.lit("")).try_cast("bigint").alias("account_id"),
-        F.nullif(squish(parts[1]), F.lit("")).try_cast("bigint").alias("order_number"),
+        F.nullif(squish(F.get(parts, F.lit(1))), F.lit("")).try_cast("bigint").alias("order_number"),
         freight_amount("cost_text").alias("_cost"))
     return (keyed.filter(F.col("order_number").isNotNull())
             .groupBy("account_id", "order_number").agg(F.sum("_cost").cast("decimal(28,2)").alias("cost")))

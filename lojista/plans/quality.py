@@ -10,11 +10,14 @@ fail keeps the previous output in place.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lojista.session import output_path
+from lojista.sinks.versioned import VersionedTable
 from lojista.sources.tables import Tables
 
 # Previous build of the gate's own job: the tables as they stood before this day.
@@ -114,9 +117,18 @@ def publish_if_passing(verdicts: DataFrame, publish: Callable[[], object]) -> bo
     return True
 
 
+def publish_companies(companies: DataFrame, orders: DataFrame, table: VersionedTable) -> DataFrame:
+    """Publish the company build as the table's next version if every rule
+    allows it, else keep the version that is there; returns the verdicts."""
+    verdicts = publish_gate(companies, orders)
+    publish_if_passing(verdicts, lambda: table.commit(companies))
+    return verdicts
+
+
 def run_publish_gate(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return publish_gate(t.companies, t.shop_orders)
+    tag = hashlib.sha1(root.encode()).hexdigest()[:12]
+    return publish_companies(t.companies, t.shop_orders, VersionedTable(spark, output_path(spark, "published_companies", tag)))
 
 
 PUBLISH_GATE_SQL = """

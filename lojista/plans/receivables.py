@@ -216,19 +216,22 @@ def apply_receivable_batches(receivables: DataFrame, table: VersionedTable) -> D
     """Apply the receivables as batches, one per due month in ascending
     order (undated first), each upserted on ``receivable_id``.
 
-    Each version records its batch key (``""`` for undated, else the month);
-    batches at or before the table's last applied key are skipped, so a
-    retried or repeated run commits nothing twice.
+    Every row keeps the month of its batch. A batch adds new ids and replaces rows
+    of its own or an earlier month, so late rows of an old month are still added
+    but never undo a newer one. A batch that would change nothing writes nothing.
     """
-    data = receivables.select(*UPSERT_COLUMNS, month_start("due_at").alias("_m"))
-    done = table.last_batch()
-    for m in _batch_months(receivables):
-        key = "" if m is None else m.isoformat()
-        if done is not None and key <= done:
-            continue
-        batch = data.filter(F.col("_m").isNull() if m is None else (F.col("_m") == F.lit(m))).drop("_m")
-        upsert(table, batch, ["receivable_id"], batch=key)
-    return table.read()
+    data = receivables.select(*UPSERT_COLUMNS, month_start("due_at").alias("batch_month"))
+    for month in _batch_months(receivables):
+        batch = data.filter(F.col("batch_month").eqNullSafe(F.lit(month)))
+        rows = collapse_versions(batch, ["receivable_id"])
+        current = table.read()
+        if current is not None:
+            newer = current.filter(F.col("batch_month").isNotNull() if month is None else F.col("batch_month") > F.lit(month))
+            rows = rows.join(newer.select("receivable_id"), "receivable_id", "left_anti").select(current.columns).subtract(current)
+        if current is None or not rows.isEmpty():
+            upsert(table, rows, ["receivable_id"], collapse=False)
+    current = table.read()
+    return receivables.select(*UPSERT_COLUMNS) if current is None else current.select(*UPSERT_COLUMNS)
 
 
 def run_receivables_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -236,7 +239,7 @@ def run_receivables_upsert(spark: SparkSession, root: str) -> DataFrame:
     folder name is derived from the source path so different sources never
     share a table."""
     tag = hashlib.sha1(root.encode()).hexdigest()[:12]
-    table = VersionedTable(spark, output_path(spark, "receivables_current", tag))
+    table = VersionedTable(spark, output_path(spark, "receivables_by_month", tag))
     return apply_receivable_batches(Tables(spark, root).receivables, table)
 
 

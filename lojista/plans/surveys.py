@@ -67,8 +67,6 @@ MONTH_NAMES = ["janeiro", "fevereiro", "marco", "abril", "maio", "junho", "julho
                "outubro", "novembro", "dezembro"]
 YEAR_ROW, MONTH_ROW = 1, 2
 CSAT_LABEL = "csat"
-# "score - company (note)" with a decimal comma or point and any of three dashes.
-RATING_LINE = r"^\s*(\d+(?:[.,]\d+)?)\s*[-–—]\s*([^()]+?)\s*(?:\((.*)\))?\s*$"
 
 
 def fill_period_headers(cells: DataFrame) -> DataFrame:
@@ -123,9 +121,15 @@ def extract_comment_ratings(cells: DataFrame) -> DataFrame:
     lines = commented.select("sheet", "month", "col", F.col("value").alias("cell_value"),
                              F.posexplode(F.split("comment", r"\r?\n")).alias("line_no", "line"))
     lines = lines.filter(F.trim("line") != "")
-    score = F.regexp_replace(F.regexp_extract("line", RATING_LINE, 1), ",", ".").try_cast("double")
+    # The score ends at the first dash; brackets at the end of the line hold the note.
+    parts = F.split(F.translate("line", "–—", "--"), "-", 2)
+    score = F.replace(F.trim(parts[0]), F.lit(","), F.lit(".")).try_cast("double")
+    rest = F.when(score.isNotNull(), F.trim(F.get(parts, F.lit(1))))
+    noted = F.endswith(rest, F.lit(")")) & F.contains(rest, F.lit("("))
+    note = F.substring_index(F.rtrim(rest, F.lit(")")), "(", -1)
+    company = F.when(noted, F.substring(rest, F.lit(1), F.length(rest) - F.length(F.substring_index(rest, "(", -1)) - 1)).otherwise(rest)
     return lines.select("sheet", "month", "col", "line_no", "cell_value",
                         score.alias("score"),
-                        F.nullif(F.regexp_extract("line", RATING_LINE, 2), F.lit("")).alias("company"),
-                        F.nullif(F.regexp_extract("line", RATING_LINE, 3), F.lit("")).alias("note"),
+                        F.nullif(F.trim(company), F.lit("")).alias("company"),
+                        F.nullif(F.when(noted, F.trim(note)), F.lit("")).alias("note"),
                         score.isNotNull().alias("parsed"))

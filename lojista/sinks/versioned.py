@@ -74,12 +74,12 @@ def upsert(table: VersionedTable, updates: DataFrame, key: Sequence[str], collap
     Updates are first reduced to one row per key (per-column maximum) so the
     result is unique on the key; the table is created on first use.
     """
-    batch = collapse_versions(updates, list(key)) if collapse else updates
+    rows = collapse_versions(updates, list(key)) if collapse else updates
     current = table.read()
     if current is None:
-        merged = batch
+        merged = rows
     else:
-        merged = current.join(batch.select(*key), list(key), "left_anti").unionByName(batch.select(*current.columns))
+        merged = current.join(rows.select(*key), list(key), "left_anti").unionByName(rows.select(*current.columns))
     return table.commit(merged, batch=batch)
 
 

@@ -49,7 +49,7 @@ def read_result_envelopes(spark: SparkSession, path: str, schema: T.StructType |
     struct = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
     env = spark.read.schema(ENVELOPE_SCHEMA).json(path)
     rows = (env.filter(F.col("error").isNull())
-            .select(F.explode(F.col("results")[0]["tables"][0]["rows"]).alias("row"))
+            .select(F.explode(F.get(F.get("results", F.lit(0))["tables"], F.lit(0))["rows"]).alias("row"))
             .select(F.transform_keys("row", lambda k, _: F.regexp_replace(k, r"^.*\[(.*)\]$", "$1")).alias("row")))
     return rows.select(*[F.col("row")[f.name].try_cast(f.dataType).alias(f.name) for f in struct.fields])
 
