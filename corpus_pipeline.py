@@ -8,6 +8,8 @@ the last return the columns of the documents they get.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,12 +51,21 @@ def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     return byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks)
 
 
+def in_short_batches(step: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """The stage with few rows in each Arrow batch, as whole texts need far more memory than usual rows."""
+    @wraps(step)
+    def run_step(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        return step(spark, docs, tables_dir)
+    return run_step
+
+
 STAGES = [
-    ("language identification", known_language),
-    ("near-duplicate removal", one_of_each),
-    ("repeated passage removal", first_passages),
-    ("benchmark decontamination", no_benchmarks),
-    ("byte-pair encoding", token_ids),
+    ("language identification", in_short_batches(known_language)),
+    ("near-duplicate removal", in_short_batches(one_of_each)),
+    ("repeated passage removal", in_short_batches(first_passages)),
+    ("benchmark decontamination", in_short_batches(no_benchmarks)),
+    ("byte-pair encoding", in_short_batches(token_ids)),
 ]
 
 
