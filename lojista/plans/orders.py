@@ -13,7 +13,7 @@ from lojista.operators.orders import kpi_aggregates, mix_aggregates, valid_order
 from lojista.operators.ranking import page, top_k
 from lojista.operators.versions import current_orders
 from lojista.plans.sql_common import CURRENT_ORDERS_CTE, METHOD_SQL, VALID_ORDERS_CTE, mix_sql
-from lojista.session import ensure_checkpoint_dir, output_path
+from lojista.session import ensure_checkpoint_dir, output_path, source_tag
 from lojista.sinks.files import write_table
 from lojista.sources.tables import Tables
 
@@ -102,9 +102,9 @@ def run_clean_orders(spark: SparkSession, root: str) -> DataFrame:
     rows with a reason to the quarantine table; returns every kept row."""
     ensure_checkpoint_dir(spark)
     kept = clean_orders(Tables(spark, root).shop_orders).checkpoint()
-    write_table(kept.filter("valid").drop("valid"), output_path(spark, "clean_orders"), ["month"])
+    write_table(kept.filter("valid").drop("valid"), output_path(spark, "clean_orders", source_tag(root)), ["month"])
     write_table(kept.filter(~F.col("valid")).withColumn("reason", quarantine_reason()),
-                output_path(spark, "order_quarantine"))
+                output_path(spark, "order_quarantine", source_tag(root)))
     return kept.select(*CLEAN_COLUMNS)
 
 
@@ -310,7 +310,7 @@ def timezone_impact(orders: DataFrame, offset_hours: int = -3) -> DataFrame:
 def run_timezone_impact(spark: SparkSession, root: str) -> DataFrame:
     """Writes the shifted orders as detail rows, returns the monthly summary."""
     orders = Tables(spark, root).shop_orders
-    write_table(shifted_orders(orders), output_path(spark, "timezone_shifted_orders"), ["utc_month"])
+    write_table(shifted_orders(orders), output_path(spark, "timezone_shifted_orders", source_tag(root)), ["utc_month"])
     return timezone_impact(orders)
 
 

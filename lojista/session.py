@@ -7,6 +7,7 @@ folder the cluster names in ``spark.checkpoint.dir`` and job outputs to
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -76,6 +77,11 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
+def source_tag(root: str) -> str:
+    """Folder name for outputs made from one table folder, so that different sources never share a table."""
+    return hashlib.sha1(root.encode()).hexdigest()[:12]
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting one only when unset.
 

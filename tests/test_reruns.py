@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from lojista.functions.text import light_key, strong_key
 from lojista.operators.billing import invoices
-from lojista.plans import companies, freight, orders, quality, receivables
+from lojista.plans import accounts, companies, freight, orders, quality, receivables
 from lojista.sinks.files import write_csv_export
 from lojista.sinks.versioned import VersionedTable
 
@@ -68,3 +68,9 @@ def test_trace_orders_ties_by_id(spark):
     ids = spark.createDataFrame([("c",)], "company_id string")
     (found,) = companies.trace_entities(sold, ids, ids).collect()
     assert found.orders == 2 and found.last_orders == ["a", "b", "z"]
+
+
+def test_sources_keep_their_own_outputs(spark, small_dir, medium_dir):
+    small = accounts.run_company_directory(spark, small_dir)
+    before = small.count()
+    assert accounts.run_company_directory(spark, medium_dir).count() > before and small.count() == before
