@@ -14,7 +14,6 @@ published only when the publish gate passes.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +28,8 @@ from lojista.plans.billing import invoice_summary
 from lojista.plans.companies import drop_inactive_duplicates
 from lojista.plans.freight import freight_monthly_totals
 from lojista.plans.identity import company_groups, company_siblings, elect_head, ticket_company_match
-from lojista.plans.quality import DEFAULT_PREVIOUS_CUTOFF, publish_gate, publish_if_passing
-from lojista.session import ensure_checkpoint_dir, output_path
+from lojista.plans.quality import DEFAULT_PREVIOUS_CUTOFF, publish_if_passing, view_verdicts
+from lojista.session import ensure_checkpoint_dir, output_path, source_tag
 from lojista.sinks.versioned import VersionedTable
 from lojista.sources.tables import Tables
 
@@ -229,16 +228,17 @@ def customer_360(t: Tables, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return wide.fillna({"tickets": 0, "payments_enabled": False, "advance_enabled": False})
 
 
-def customer_360_build(t: Tables, previous: DataFrame | None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Fresh view reconciled with ``previous``, without idle duplicates of
-    busy tax ids."""
-    merged = merge_with_previous(customer_360(t, as_of), previous)
-    kept = drop_inactive_duplicates(t.shop_orders, t.companies).select("company_id")
-    return merged.join(kept, "company_id", "left_semi")
+def publish_view(fresh: DataFrame, table: VersionedTable) -> bool:
+    """Publish a fresh view, reconciled with the published one, if it holds up against that one.
+
+    The gate sees the fresh view itself: after reconciliation, counters never fall, which would hide a collapse.
+    """
+    previous = table.read()
+    return publish_if_passing(view_verdicts(fresh, previous), lambda: table.commit(merge_with_previous(fresh, previous)))
 
 
 def run_customer_360_build(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Build, stage, gate and publish the customer view.
+    """Build, stage, gate and publish the customer view, without idle duplicates of busy tax ids.
 
     The build is staged once (a checkpoint on shared storage) so the gate
     and the publish read the same rows. The published table is a versioned
@@ -248,14 +248,11 @@ def run_customer_360_build(spark: SparkSession, root: str, as_of: str = DEFAULT_
     """
     ensure_checkpoint_dir(spark)
     t = Tables(spark, root)
-    tag = hashlib.sha1(root.encode()).hexdigest()[:12]
-    table = VersionedTable(spark, output_path(spark, "customer_360", tag))
-    # Resolve order versions once: every branch of the view reads this
-    # narrow, checkpointed frame. It keeps its hash partitioning on
-    # order_id, so the version windows inside the branches add no shuffle.
+    table = VersionedTable(spark, output_path(spark, "customer_360", source_tag(root)))
+    # Resolve order versions once: every branch of the view reads this narrow, checkpointed frame.
     cur = current_orders(t.shop_orders.select(*VIEW_ORDER_COLUMNS)).checkpoint()
-    staged = customer_360_build(t.with_table("shop_orders", cur), table.read(), as_of).checkpoint()
-    verdicts = publish_gate(t.companies, t.shop_orders)
-    publish_if_passing(verdicts, lambda: table.commit(staged))
+    kept = drop_inactive_duplicates(cur, t.companies).select("company_id")
+    fresh = customer_360(t.with_table("shop_orders", cur), as_of).join(kept, "company_id", "left_semi").checkpoint()
+    publish_view(fresh, table)
     current = table.read()
-    return current if current is not None else staged.limit(0)
+    return current if current is not None else fresh.limit(0)

@@ -84,7 +84,22 @@ def publish_gate(companies: DataFrame, orders: DataFrame,
     cm = _company_measures(companies, cutoff)
     om = _order_measures(orders, cutoff)
     one = cm.unionByName(om, allowMissingColumns=True)
-    m = one.agg(*[F.max(c).alias(c) for c in one.columns])
+    return _verdicts(one.agg(*[F.max(c).alias(c) for c in one.columns]))
+
+
+def view_verdicts(fresh: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """The same rules for a per-company view against the published one, from its ``status``, ``orders`` and ``amount``.
+    Without a published view, nothing can have collapsed."""
+    def measures(view: DataFrame, suffix: str) -> DataFrame:
+        return view.agg(F.count(F.lit(1)).alias(f"companies_{suffix}"), F.count_if(F.col("status").isNull()).alias(f"no_status_{suffix}"),
+                        F.coalesce(F.sum("orders"), F.lit(0)).alias(f"orders_{suffix}"),
+                        F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias(f"gmv_{suffix}"))
+
+    one = measures(fresh, "fresh").unionByName(measures(fresh.limit(0) if previous is None else previous, "prev"), allowMissingColumns=True)
+    return _verdicts(one.agg(*[F.max(c).alias(c) for c in one.columns]))
+
+
+def _verdicts(m: DataFrame) -> DataFrame:
     share_fresh = F.try_divide(F.col("no_status_fresh"), F.col("companies_fresh")).cast("double")
     share_prev = F.try_divide(F.col("no_status_prev"), F.col("companies_prev")).cast("double")
     status_level = (F.when(share_fresh > STATUS_FAIL_SHARE, "fail")

@@ -3,6 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from lojista.plans import customer360, orders
+from lojista.sinks.versioned import VersionedTable
 from lojista.sources.tables import Tables
 
 
@@ -48,3 +49,16 @@ def test_build_publishes_and_reruns_stably(spark, data_root):
 
     assert rows(first) == rows(second)
     assert first.count() == first.select("company_id").distinct().count() > 0
+
+
+def test_collapsed_view_leaves_the_published_one(spark, scratch):
+    def view(companies, orders):
+        return spark.createDataFrame([(f"c{i}", "active", orders, orders * 10.0) for i in range(companies)],
+                                     "company_id string, status string, orders bigint, amount double")
+
+    table = VersionedTable(spark, os.path.join(scratch, "collapsed_view"))
+    assert customer360.publish_view(view(10, 4), table)
+    assert not customer360.publish_view(view(5, 9), table)
+    assert not customer360.publish_view(view(10, 1), table)
+    assert table.version() == 1 and table.read().agg(F.sum("orders")).first()[0] == 40
+    assert customer360.publish_view(view(11, 4), table) and table.version() == 2
