@@ -1,22 +1,23 @@
 """Scores of texts under a hierarchical Pitman-Yor model.
 
-The top restaurant serves words (lower-cased A-Z, split at white space) and an end.
-New tables there get their word by its spelling, byte by byte, each predicted from the
-bytes before it. There every context is a restaurant whose dishes are the next bytes; it
-shares its parent, the context without its first byte, with its siblings. A
-context's customers are the places in the training words where it is the longest
-one kept, and the tables of the longer contexts below it. Gibbs sampling seats the
-customers of every dish again in each sweep, and predictive probabilities are
-averaged over sweeps and independent chains. Words themselves sit at one table each.
-
-A dish is kept in a context when it makes up a stated share of all training bytes,
-so the model has a size bound that holds for any corpus. Rarer ones are served by
-the parent.
+Every context of up to two preceding words is a restaurant whose dishes are the words
+that follow it (lower-cased A-Z, split at white space; an end closes each text). It
+shares its parent, the context without its first word, with its siblings. Customers of
+the longest contexts are the places in the training texts; those of shorter ones are
+the tables of the contexts below. A new table of the context without words gets its word
+by its spelling, byte by byte, under a model of the same kind with contexts of up to five
+bytes, which learns from each distinct training word once.
+
+The dishes are a table with a row for each context and word, spread by context. Each
+round seats the restaurants of one order after the other, longest contexts first, by
+Gibbs sampling within each restaurant, then passes the new probabilities down from the
+shortest. Independent chains lie side by side in arrays and are averaged. What
+is to be scored but was never seen has a row without customers, so its probability comes
+from the same formula.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -28,55 +29,69 @@ from pyspark.sql import functions as F
 from lojista.llm.storage import stage
 from lojista.llm.words import SPACED, hash_words, row_chunks, text_buffers, word_edges
 
-ORDER = 5
+#: Preceding words and, in spellings, preceding bytes that a prediction sees.
+WORDS, BYTES = 2, 5
 END = 9  # a tab, which no word holds
-#: Dishes of each order and frequent words are at most this many: each has one millionth of the spelled bytes or of the words.
-KEPT = 1_000_000
 DISCOUNT, STRENGTH = 0.7, 1.0
 #: Customers up to which the number of tables is drawn from its exact distribution.
 EXACT = 64
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_MASKS = [np.uint64((1 << 8 * (k + 1)) - 1) for k in range(ORDER + 1)]
 
 
-def _spell(low: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of some words and their end signs, with the ``ORDER`` signs before it in one number.
+def _keys(order: int) -> list[str]:
+    """Columns of a context of ``order`` signs and the sign after it, ``g0``."""
+    return [f"g{back}" for back in range(order, -1, -1)]
 
-    Also returns where each word's begin. Every word starts afresh after end signs.
-    """
-    sizes = ends - starts
-    bounds = np.concatenate([[0], np.cumsum(sizes + 1)])
-    stream = np.full(bounds[-1] + ORDER * (len(sizes) + 1), END, np.uint64)
-    begin = bounds[:-1] + ORDER * np.arange(1, len(sizes) + 1)
-    within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    stream[np.repeat(begin, sizes) + within] = low[np.repeat(starts, sizes) + within]
-    at = np.arange(bounds[-1]) + np.repeat(begin - bounds[:-1], sizes + 1)
-    codes = np.zeros(len(at), np.uint64)
-    for back in range(ORDER, -1, -1):
-        codes = codes << np.uint64(8) | stream[at - back]
-    return codes, bounds
-
-
-def _words(raw: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words of some texts: hashes, counts, spelling and its bounds; then the number of each word and where texts begin."""
-    hashes, edges = hash_words(raw, rows, SPACED)
-    low = _LOWER[raw[rows[0]:rows[-1]]]
-    starts, ends = word_edges(low, rows - rows[0], SPACED)
-    distinct, first, number, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-    return distinct, counts, *_spell(low, starts[first], ends[first]), number, edges
-
-
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``is_word, code, n`` of the words and grams of some texts."""
+
+def _grams(signs: np.ndarray, bounds: np.ndarray, order: int) -> list[np.ndarray]:
+    """The columns of ``_keys`` for each sign of some sequences and their ends; before a sequence stand ends."""
+    sizes, index = np.diff(bounds), np.arange(len(bounds) - 1)
+    stream = np.full(len(signs) + len(sizes) * (order + 1), END, np.int64)
+    stream[np.arange(len(signs)) + np.repeat((order + 1) * index + order, sizes)] = signs
+    at = np.arange(len(signs) + len(sizes)) + np.repeat(order * (index + 1), sizes + 1)
+    return [stream[at - back] for back in range(order, -1, -1)]
+
+
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashed words of each place in some texts, with the texts' other columns."""
+    for batch in batches:
+        raw, offsets = text_buffers(batch.column("text"))
+        names = [name for name in batch.schema.names if name != "text"]
+        for first, last in row_chunks(offsets):
+            hashes, edges = hash_words(raw, offsets[first:last + 1], SPACED)
+            text = pa.array(np.repeat(np.arange(first, last), np.diff(edges) + 1))
+            places = [pa.array(c) for c in _grams(hashes.view(np.int64), edges, WORDS)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(name).take(text) for name in names), *places], [*names, *_keys(WORDS)])
+
+
+def _spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``g0, spelling`` of the words of some texts; the end is the empty word."""
+    yield pa.RecordBatch.from_arrays([pa.array([END]), pa.array([b""])], ["g0", "spelling"])
     for batch in batches:
         raw, offsets = text_buffers(batch.column("text"))
         for first, last in row_chunks(offsets, 1 << 22):
-            words, counts, spelling, *_ = _words(raw, offsets[first:last + 1])
-            for is_word, codes, n in ((True, words, counts), (False, *np.unique(spelling, return_counts=True))):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), is_word)), pa.array(codes.view(np.int64)), pa.array(n)],
-                                                 ["is_word", "code", "n"])
+            rows = offsets[first:last + 1]
+            distinct, at = np.unique(hash_words(raw, rows, SPACED)[0], return_index=True)
+            low = _LOWER[raw[rows[0]:rows[-1]]]
+            starts, ends = (x[at] for x in word_edges(low, rows - rows[0], SPACED))
+            bounds = np.concatenate([[0], np.cumsum(ends - starts)])
+            letters = low[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], ends - starts)]
+            spelled = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(letters)])
+            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), spelled], ["g0", "spelling"])
+
+
+def _letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``word, n`` and the bytes of each place in the spelling of some words."""
+    for batch in batches:
+        raw, offsets = text_buffers(batch.column("spelling").cast(pa.large_binary()).view(pa.large_string()))
+        for first, last in row_chunks(offsets):
+            bounds = offsets[first:last + 1]
+            sizes = np.diff(bounds) + 1
+            columns = [np.repeat(batch.column(name).to_numpy()[first:last], sizes) for name in ("word", "n")]
+            columns += _grams(raw[bounds[0]:bounds[-1]], bounds, BYTES)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "n", *_keys(BYTES)])
 
 
 def _log_partitions() -> np.ndarray:
@@ -119,146 +134,149 @@ def seat(rng: np.random.Generator, customers: np.ndarray, pull: np.ndarray, part
     return tables
 
 
-def _sample(chains: Iterator[pa.RecordBatch], codes: list[np.ndarray], counts: list[np.ndarray], sweeps: int) -> Iterator[pa.RecordBatch]:
-    """Mean predictive probability of each dish and mean weight of each parent, by order, for each chain."""
+def _whole_rooms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by ``room``, dealt so that no room is split."""
+    held = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        room = batch.column("room").to_numpy()
+        cut = int(np.searchsorted(room, room[-1]))
+        if held and (cut or held[-1].column("room")[0].as_py() != room[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        elif cut:
+            yield pa.Table.from_batches([batch.slice(0, cut)])
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _seat_rooms(batches: Iterator[pa.RecordBatch], keys: list[str], sweeps: int, seed: int,
+                shared: tuple[np.ndarray, np.ndarray] | None) -> Iterator[pa.RecordBatch]:
+    """Tables of each dish after the last sweep, its own mean probability and the mean weight of the parent, by chain.
+
+    ``shared`` has the customers and the gamma draws of a single restaurant that is spread over many tasks.
+    """
     partitions = _log_partitions()
-    parent = [np.zeros(len(codes[0]), int)] + [np.searchsorted(codes[k - 1], codes[k] & _MASKS[k - 1]) for k in range(1, ORDER + 1)]
-    room = [np.unique(c >> np.uint64(8), return_inverse=True)[1] for c in codes]
-    direct = [n - np.bincount(parent[k + 1], counts[k + 1], len(n)).astype(np.int64) if k < ORDER else n for k, n in enumerate(counts)]
-    for batch in chains:
-        for chain in batch.column(0).to_pylist():
-            rng = np.random.default_rng(chain)
-            tables = [np.minimum(n, 1) for n in counts]
-            chance = [np.full(len(n), 1 / 256) for n in counts]
-            total, weight = [np.zeros(len(n)) for n in counts], [np.zeros(r.max(initial=-1) + 1) for r in room]
+    for table in batches if shared else _whole_rooms(batches):
+        if not table.num_rows:
+            continue
+        customers, above = (np.concatenate([x.flatten().to_numpy() for x in (c.chunks if isinstance(c, pa.ChunkedArray) else [c])])
+                            for c in (table.column("customers"), table.column("above")))
+        chains = len(customers) // table.num_rows
+        rooms = table.column("room").to_numpy()
+        rng = np.random.default_rng([seed, int(table.column(keys[-1])[0].as_py()) % 2**63, int(rooms[0]) % 2**63])
+        room = (np.unique(rooms, return_inverse=True)[1][:, None] * chains + np.arange(chains)).ravel()
+        size = room[-1] + 1
+        tables = np.minimum(customers, 1)
+        mean = tables.astype(float)
+        # Dishes with one customer have one table; only the others are drawn.
+        live = np.flatnonzero(customers > 1)
+        if sweeps and len(live):
+            inside, guests, pull = room[live], customers[live], DISCOUNT * np.maximum(above[live].astype(float), 1e-300)
+            single = np.bincount(room, tables * (customers == 1), size)
+            now, mean[live] = np.ones(len(live)), 0
             for sweep in range(2 * sweeps):
-                customers = list(direct)
-                for k in range(ORDER, -1, -1):
-                    if k < ORDER:
-                        customers[k] = direct[k] + np.bincount(parent[k + 1], tables[k + 1], len(direct[k])).astype(np.int64)
-                    # Given a gamma draw for each restaurant, its dishes are seated independently.
-                    draw = rng.gamma(STRENGTH / DISCOUNT + np.bincount(room[k], tables[k]))
-                    above = chance[k - 1][parent[k]] if k else 1 / 256
-                    tables[k] = seat(rng, customers[k], DISCOUNT * draw[room[k]] * above, partitions)
-                for k in range(ORDER + 1):
-                    guests = np.bincount(room[k], customers[k]) + STRENGTH
-                    passed = (STRENGTH + DISCOUNT * np.bincount(room[k], tables[k])) / guests
-                    above = chance[k - 1][parent[k]] if k else 1 / 256
-                    chance[k] = (customers[k] - DISCOUNT * tables[k]) / guests[room[k]] + passed[room[k]] * above
-                    if sweep >= sweeps:
-                        total[k] += chance[k] / sweeps
-                        weight[k] += passed / sweeps
-            for k in range(ORDER + 1):
-                yield pa.RecordBatch.from_pydict({"level": [k], "chance": [total[k].tobytes()], "passed": [weight[k].tobytes()]})
-
-
-class Model:
-    """Log10 probabilities of dishes and of passing to the parent, for each order."""
-
-    def __init__(self, codes: list[np.ndarray], chance: list[np.ndarray], passed: list[np.ndarray]):
-        self.codes, self.rooms = codes, [np.unique(c >> np.uint64(8)) for c in codes]
-        self.chance, self.passed = [np.log10(x) for x in chance], [np.log10(x) for x in passed]
-
-    def score(self, grams: np.ndarray) -> np.ndarray:
-        """Log10 probability of the last byte of each gram."""
-        out, left = np.zeros(len(grams)), np.arange(len(grams))
-        for k in range(ORDER, -1, -1):
-            for keys, values, asked in ((self.codes[k], self.chance[k], grams[left] & _MASKS[k]),
-                                        (self.rooms[k], self.passed[k], None)):
-                asked = (grams[left] & _MASKS[k]) >> np.uint64(8) if asked is None else asked
-                if len(keys):
-                    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-                    hit = keys[at] == asked
-                    out[left[hit]] += values[at[hit]]
-                    if keys is self.codes[k]:
-                        left = left[~hit]
-        out[left] += math.log10(1 / 256)
-        return out
-
-
-def _score(batches: Iterator[pa.RecordBatch], model: Model, words: np.ndarray, base: np.ndarray, served: np.ndarray,
-           spelled: float) -> Iterator[pa.RecordBatch]:
-    """Sums over the frequent words of each text, and its other words with their spelling's log10 probability."""
-    for batch in batches:
-        raw, offsets = text_buffers(batch.column("text"))
-        for first, last in row_chunks(offsets, 1 << 22):
-            distinct, _, spelling, bounds, number, edges = _words(raw, offsets[first:last + 1])
-            grams, place = np.unique(spelling, return_inverse=True)
-            spell = np.add.reduceat(model.score(grams)[place], bounds[:-1]) if len(distinct) else np.zeros(0)
-            at = np.minimum(np.searchsorted(words[:-1], distinct), len(words) - 1)
-            known = words[at] == distinct
-            sums = [np.concatenate([[0], np.cumsum(np.where(known, x, 0)[number])])[edges]
-                    for x in (known, base[at], np.log10(served[at] + spelled * 10**spell))]
-            rare = ~known[number]
-            at = pa.array(np.concatenate([[0], np.cumsum(rare)])[edges].astype(np.int32))
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").slice(first, last - first), pa.array(np.diff(edges) + 1), pa.array(np.diff(sums[0]).astype(np.int64)),
-                pa.array(np.diff(sums[1])), pa.array(np.diff(sums[2])),
-                pa.ListArray.from_arrays(at, pa.array(distinct[number[rare]].view(np.int64))),
-                pa.ListArray.from_arrays(at, pa.array(spell[number[rare]].astype(np.float32))),
-            ], ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare", "spell"])
+                # Given a gamma draw for each restaurant, its dishes are seated independently.
+                draw = shared[1][sweep] if shared else rng.gamma(STRENGTH / DISCOUNT + single + np.bincount(inside, now, size))
+                now = seat(rng, guests, pull * draw[inside], partitions)
+                if sweep >= sweeps:
+                    mean[live] += now / sweeps
+            tables[live] = now
+        total = (shared[0] if shared else np.bincount(room, customers, size)) + STRENGTH
+        passed = (STRENGTH + DISCOUNT * np.bincount(room, mean, size)) / total
+        offsets = pa.array(np.arange(0, len(room) + 1, chains, dtype=np.int32))
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (
+            customers, tables, ((customers - DISCOUNT * mean) / total[room]).astype(np.float32), passed[room].astype(np.float32))]
+        kept = [x.combine_chunks() if isinstance(x, pa.ChunkedArray) else x for x in map(table.column, keys)]
+        yield pa.RecordBatch.from_arrays([*kept, *lists], [*keys, "customers", "tables", "own", "passed"])
+
+
+def predict(grams: DataFrame, order: int, base: DataFrame | None = None, chains: int = 4, sweeps: int = 8, rounds: int = 2) -> DataFrame:
+    """``chance`` of the last sign of each of ``grams``, which have the columns of ``_keys`` and ``n`` customers.
+
+    ``base`` has the probability ``above`` of each sign ``g0`` before any was seen, by default 1/256. Seating starts
+    from one table for each dish; each round then makes twice ``sweeps`` sweeps, the second half of which counts.
+    """
+    each = lambda value: F.array(*[value(i) for i in range(chains)])
+    total = lambda df, name: np.array(df.agg(*[F.coalesce(F.sum(F.get(name, F.lit(i))), F.lit(0)) for i in range(chains)]).first(), float)
+    above, crowd = {}, None
+    for turn in range(rounds + 1):
+        seated = {}
+        for k in range(order, -1, -1):
+            keys, shared = _keys(k), None
+            if k == order:
+                rows = above[k] if turn and k else grams.withColumn("customers", each(lambda i: F.col("n").cast("long")))
+            else:
+                rows = seated[k + 1].groupBy(*keys).agg(*[F.sum(F.get("tables", F.lit(i))).alias(f"t{i}") for i in range(chains)])
+                rows = rows.select(*keys, each(lambda i: F.col(f"t{i}")).alias("customers"))
+            if k == 0:
+                rows = rows.join(base.select("g0", "above"), "g0") if base else rows.withColumn("above", F.lit(1 / 256))
+                rows = rows.withColumn("above", each(lambda i: F.col("above").cast("float")))
+            elif not turn:
+                rows = rows.withColumn("above", each(lambda i: F.lit(0.0).cast("float")))
+            elif k < order:
+                rows = rows.join(above[k].select(*keys, "above"), keys)
+            rows = rows.select(*keys, "customers", "above", (F.xxhash64(*keys[:-1]) if k else F.lit(0).cast("long")).alias("room"))
+            if k == 0 and base:  # as many dishes as words, so they stay spread
+                rows = stage(rows, "words")
+                draws = np.random.default_rng(turn).gamma(STRENGTH / DISCOUNT + (0 if crowd is None else crowd), size=(2 * sweeps, chains))
+                shared = total(rows, "customers"), draws
+            else:
+                rows = rows.repartition("room").sortWithinPartitions("room", *keys)
+            run = partial(_seat_rooms, keys=keys, sweeps=sweeps if turn else 0, seed=turn * (order + 1) + k, shared=shared)
+            seated[k] = stage(rows.mapInArrow(run, ", ".join(f"{key} long" for key in keys)
+                                              + ", customers array<long>, tables array<long>, own array<float>, passed array<float>"), "seated")
+        if base:
+            crowd, rest = total(seated[0], "tables"), 1 - total(seated[0], "own")
+            seated[0] = seated[0].withColumn("passed", each(lambda i: F.lit(float(rest[i]))))
+        first = base.select("g0", "above") if base else None
+        found = (seated[0].join(first, "g0") if base else seated[0].withColumn("above", F.lit(1 / 256))).withColumn(
+            "above", each(lambda i: F.col("above")))
+        for k in range(order + 1):
+            if k:
+                found = seated[k].join(found.select(*_keys(k - 1), F.col("chance").alias("above")), _keys(k - 1))
+                if turn < rounds:
+                    found = above[k] = stage(found, "above")
+            found = found.withColumn("chance", each(lambda i: F.get("own", F.lit(i)) + F.get("passed", F.lit(i)) * F.get("above", F.lit(i))))
+    return found.select(*_keys(order), (sum(F.get("chance", F.lit(i)) for i in range(chains)) / chains).alias("chance"))
 
 
 def score_texts(docs: DataFrame, training: DataFrame, chains: int = 4, sweeps: int = 8) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` of ``docs``, learned from ``training``.
 
     ``score`` is the model's log10 probability of the text; per token it gives the
-    perplexity. Words that ``training`` lacks are one event. ``base_score`` is that of a word count model with one added to each
-    count. Tokens are the words and one end; ``n_known`` of them occur in
+    perplexity. Words that ``training`` lacks count by their spelling. ``base_score`` is that of a word count model with
+    one added to each count, where such words are one event. Tokens are the words and one end; ``n_known`` of them occur in
     ``training``. Null texts count as empty, which leaves the end. Repeated rows are
     scored one by one.
     """
-    spark = docs.sparkSession
-    found = stage(training.select("text").mapInArrow(_counts, "is_word boolean, code long, n long")
-                  .groupBy("is_word", "code").agg(F.sum("n").alias("n")), "counts")
-    words, grams = found.filter("is_word").select("code", "n"), found.filter("not is_word").select("code", "n")
-    ends = training.count()
-    n, kinds, once, twice = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), *(F.count_if(F.col("n") == x) for x in (1, 2))).first()
-    train_tokens, kinds = n + ends, kinds + (ends > 0)
-    size = train_tokens + kinds + 1
-    # Each word's only table takes a discount from its count. Half of what that leaves goes to
-    # words by their spelling, half to the one event of a word that training lacks.
-    discount = min(max(once / (once + 2 * twice), 0.1), 0.9) if once else DISCOUNT
-    guests = train_tokens + STRENGTH
-    spelled = (STRENGTH + discount * kinds) / guests / 2
-
-    # The filters keep KEPT rows of each order and of the words at most.
-    total = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    codes, counts = [], []
-    for k in range(ORDER + 1):
-        level = (grams.groupBy(F.col("code").bitwiseAND(int(_MASKS[k])).alias("code")).agg(F.sum("n").alias("n"))
-                 .filter(F.col("n") * KEPT >= total).toArrow().sort_by("code"))
-        codes.append(level.column("code").to_numpy().astype(np.uint64))
-        counts.append(level.column("n").to_numpy())
-    sampled = (spark.range(chains, numPartitions=chains)
-               .mapInArrow(partial(_sample, codes=codes, counts=counts, sweeps=sweeps), "level long, chance binary, passed binary").toArrow())
-    means = [[np.mean([np.frombuffer(x[name]) for x in sampled.to_pylist() if x["level"] == k], axis=0) for k in range(ORDER + 1)]
-             for name in ("chance", "passed")]
-    model = Model(codes, *means)
-    frequent = words.filter(F.col("n") * KEPT >= n).toArrow()
-    keys = frequent.column("code").to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    counts = np.append(frequent.column("n").to_numpy()[order], 0)  # a last row for words not found
-
-    run = partial(_score, model=model, words=np.append(keys[order], np.uint64(0)), base=np.log10((counts + 1) / size),
-                  served=np.maximum(counts - discount, 0) / guests, spelled=spelled)
-    scored = stage(docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>, spell array<float>")
-        .withColumn("row", F.monotonically_increasing_id()), "scores")
-    times = F.coalesce("n", F.lit(0))
-    rare = (scored.select("row", F.explode(F.arrays_zip("rare", "spell")).alias("of"))
-            .select("row", F.col("of.rare").alias("code"), F.col("of.spell").cast("double").alias("spell")).join(words, "code", "left")
-            .groupBy("row").agg(
-                F.count("n").alias("more_known"), F.sum(F.log10((times + 1) / F.lit(size))).alias("more_base"),
-                F.sum(F.log10(F.when(F.col("n") > 0, (F.col("n") - discount) / guests + spelled * F.pow(F.lit(10.0), "spell"))
-                            .otherwise(spelled))).alias("more_score")))
-    end_base = math.log10((ends + 1) / size)
-    end_score = math.log10((ends - discount) / guests if ends else spelled)
-    more = {name: F.coalesce(f"more_{name}", F.lit(0)) for name in ("known", "base", "score")}
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + more["known"] + int(ends > 0)).alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + more["base"] + end_base).alias("base_score"), (F.col("score") + more["score"] + end_score).alias("score"))
+    keys = _keys(WORDS)
+    schema = ", ".join(f"{key} long" for key in keys)
+    places = lambda df, n: df.select("text").mapInArrow(_tokens, schema).withColumn("n", F.lit(n))
+    grams = stage(places(training, 1).union(places(docs, 0)).groupBy(*keys).agg(F.sum("n").alias("n")), "grams")
+    spellings = (docs.select("text").union(training.select("text")).mapInArrow(_spellings, "g0 long, spelling binary")
+                 .groupBy("g0").agg(F.first("spelling").alias("spelling")))
+    words = stage(grams.groupBy("g0").agg(F.sum("n").alias("n")).join(spellings, "g0"), "words")
+    train_tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+
+    letters = stage(words.select(F.col("g0").alias("word"), F.least("n", F.lit(1)).cast("long").alias("n"), "spelling").mapInArrow(
+        _letters, "word long, n long, " + ", ".join(f"{key} long" for key in _keys(BYTES))), "letters")
+    chances = predict(letters.groupBy(*_keys(BYTES)).agg(F.sum("n").alias("n")), BYTES, None, chains, sweeps)
+    spelled = letters.join(chances, _keys(BYTES)).groupBy(F.col("word").alias("g0")).agg(F.sum(F.log10("chance")).alias("spell"))
+    # The probability of an unseen word is a multiple of that of its spelling, which is added as a logarithm: it may be too small for a number.
+    base = stage(words.join(spelled, "g0").select(
+        "g0", F.when(F.col("n") > 0, F.pow(F.lit(10.0), "spell")).otherwise(1.0).alias("above"),
+        F.when(F.col("n") > 0, 0.0).otherwise(F.col("spell")).alias("spell"), (F.col("n") > 0).alias("known"),
+        F.log10((F.col("n") + 1) / F.lit(train_tokens + kinds + 1)).alias("base")), "base")
+    scored = predict(grams, WORDS, base, chains, sweeps).join(base.drop("above"), "g0").select(
+        F.xxhash64(*keys).alias("gram"), "known", "base", (F.log10("chance") + F.col("spell")).alias("score"))
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(_tokens, f"row long, doc_id long, {schema}")
+    sums = texts.select("row", "doc_id", F.xxhash64(*keys).alias("gram")).join(scored, "gram").groupBy("row", "doc_id").agg(
+        F.count("*").alias("n_tokens"), F.count_if("known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("score").alias("score"))
+    return sums.select(
+        "doc_id", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def held_out(doc_id: Column) -> Column:

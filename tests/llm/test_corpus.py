@@ -98,6 +98,15 @@ def test_text_scores(spark, small_dir):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_text_scores_depend_on_word_order_and_spelling(spark):
+    schema = "doc_id long, text string"
+    training = spark.createDataFrame([(i, f"the old boat sails over the calm lake {i % 7}") for i in range(40)], schema)
+    texts = ["the old boat sails over the calm lake", "lake the sails calm old over boat the", "the old boats", "the old qzxjq", "a" * 3000, None]
+    found = {r.doc_id: r.score for r in pitman_yor.score_texts(spark.createDataFrame(list(enumerate(texts)), schema), training, 2, 3).collect()}
+    assert len(found) == len(texts) and found[0] > found[1] + 3 and found[2] > found[3] + 1
+    assert all(-1e5 < score < 0 for score in found.values())
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(600, 8)).astype(np.float32))]
