@@ -107,6 +107,12 @@ def test_text_scores_depend_on_word_order_and_spelling(spark):
     assert all(-1e5 < score < 0 for score in found.values())
 
 
+def test_rare_contexts_keep_their_dishes(spark):
+    grams = spark.createDataFrame([(1, 1, 5_000_000), (2, 3, 1), (2, 1, 0)], "g1 long, g0 long, n long")
+    chance = {(r.g1, r.g0): r.chance for r in pitman_yor.predict(grams, 1, chains=2, sweeps=2).collect()}
+    assert len(chance) == 3 and chance[2, 3] > 0.15 and chance[1, 1] > 0.99
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(600, 8)).astype(np.float32))]
