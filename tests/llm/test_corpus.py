@@ -113,6 +113,13 @@ def test_rare_contexts_keep_their_dishes(spark):
     assert len(chance) == 3 and chance[2, 3] > 0.15 and chance[1, 1] > 0.99
 
 
+def test_spellings_count_once_for_each_word(spark):
+    rows = [(i, f"a b {'ab'[i % 2]}{i % 3}") for i in range(48)]
+    one = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    few, many = ({r.doc_id: r.score for r in pitman_yor.score_texts(one, t, 2, 2).collect()} for t in (one, one.repartition(12)))
+    assert few == pytest.approx(many, rel=1e-6)
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(600, 8)).astype(np.float32))]
