@@ -2,8 +2,9 @@
 
 A reply carries what it answers in lines that start with ``>``, deeper quotes with
 more of them. Every quoted passage is normalised, hashed and joined to the message
-that first wrote it. The latest message quoted at the first level is the one that
-is answered; following these links to the top gives the conversation. The result
+that first wrote it. The latest message quoted at the lowest level that has a known one
+is answered, so a reply to a lost message stays in the conversation by its deeper
+quotes. Following these links to the top gives the conversation. The result
 lists its messages in reply order, each without its quotes.
 
 A passage is one line, lower-cased, with white space reduced to single blanks. Lines
@@ -53,9 +54,9 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     messages = messages.filter("message_id is not null").groupBy("message_id").agg(F.max("text").alias("text"))
     lines = stage(parse_quotes(messages), "lines")
     written = lines.filter("level = 0").groupBy("passage").agg(F.min("message_id").alias("origin"))
-    answered = (lines.filter("level = 1").select("message_id", "passage").distinct().join(written, "passage")
+    answered = (lines.filter("level > 0").groupBy("message_id", "passage").agg(F.min("level").alias("level")).join(written, "passage")
                 .filter(F.col("origin") < F.col("message_id"))
-                .groupBy("message_id").agg(F.max("origin").alias("reply_to")))
+                .groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "origin"))["origin"].alias("reply_to")))
     # Each round doubles the distance that every message looks up towards its first one.
     links = stage(messages.select("message_id").join(answered, "message_id", "left").select(
         "message_id", "reply_to", F.coalesce("reply_to", "message_id").alias("top"),

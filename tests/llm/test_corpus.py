@@ -160,3 +160,11 @@ def test_quotes_link_messages(spark):
              for r in quotes.link_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
     assert found == {1: (1, None, 0, "Shall we meet?"), 2: (1, 1, 1, "Yes, on Monday."), 3: (1, 2, 2, "Fine."),
                      4: (4, None, 0, "Other topic"), 5: (5, None, 0, None)}
+
+
+def test_deeper_quotes_link_replies_to_lost_messages(spark):
+    # Messages made up for this test.
+    rows = [(1, "Shall we meet?"), (2, "Other topic"), (4, ">>> Other topic\n>> Shall we meet?\n> This one is lost.\nFine."), (5, ">> Other topic\n> Shall we meet?\nNo.")]
+    found = {r.message_id: (r.conversation_id, r.reply_to)
+             for r in quotes.link_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert found == {1: (1, None), 2: (2, None), 4: (1, 1), 5: (1, 1)}
