@@ -1,7 +1,8 @@
 """Removal of passages that repeat within or across documents.
 
-Every run of consecutive sentences is hashed and joined over the whole corpus.
-The first place of a run, by doc_id and then position, stays; all sentences
+Every run of some consecutive sentences, and every run of a longer number of words
+wherever it begins, is hashed and joined over the whole corpus.
+The first place of a run, by doc_id and then position, stays; all words
 covered by a later place of it are cut out of their documents. Case (A-Z) and
 white space don't matter when runs are compared.
 """
@@ -23,8 +24,8 @@ from lojista.llm.words import SPACED, hash_words, row_chunks, span_hashes, text_
 _SENTENCE_ENDS = np.isin(np.arange(256), np.frombuffer(b".!?", np.uint8))
 
 
-def _sentences(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word of every sentence of some rows, and the byte where that word begins.
+def _sentences(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """First word of every sentence of some rows.
 
     A sentence ends after a word that closes with ``.``, ``!`` or ``?``, at a line
     break and at the end of its row.
@@ -32,23 +33,23 @@ def _sentences(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     part, edges = raw[offsets[0]:offsets[-1]], offsets - offsets[0]
     starts, ends = word_edges(part, edges, SPACED)
     if not len(starts):
-        return starts, starts
+        return starts
     lines = np.concatenate([[0], np.cumsum(part == 10)])
     first = np.ones(len(starts), bool)
     first[1:] = _SENTENCE_ENDS[part[ends[:-1] - 1]] | (lines[starts[1:]] > lines[ends[:-1]])
     first[np.searchsorted(starts, edges[:-1][edges[:-1] <= starts[-1]])] = True
-    return np.flatnonzero(first), starts[first]
+    return np.flatnonzero(first)
 
 
 def _runs(batches: Iterator[pa.RecordBatch], sentences: int, words: int, long: int) -> Iterator[pa.RecordBatch]:
-    """``doc_id, run, first, last``: each run's hash and the sentences from ``first`` to before ``last``."""
+    """``doc_id, run, first, last``: each run's hash and the words from ``first`` to before ``last``."""
     for batch in batches:
         raw, offsets = text_buffers(batch.column("text"))
         ids = batch.column("doc_id")
         for low, high in row_chunks(offsets):
             rows = offsets[low:high + 1]
             hashes, bounds = hash_words(raw, rows, SPACED)
-            heads, _ = _sentences(raw, rows)
+            heads = _sentences(raw, rows)
             if not len(heads):
                 continue
             row = np.searchsorted(bounds, heads, side="right") - 1
@@ -57,30 +58,36 @@ def _runs(batches: Iterator[pa.RecordBatch], sentences: int, words: int, long: i
             index = np.arange(len(heads))
             ends = np.append(heads, len(hashes))
             last = np.maximum(index + sentences, np.searchsorted(ends, heads + words))
-            last = np.minimum(last, np.searchsorted(ends, heads + long))
             whole = (index == begin) & (last > stop)
             last[whole] = stop[whole]
             keep = last <= stop
-            spans = span_hashes(hashes, heads[keep], ends[last[keep]])
+            # Runs of sentences, then runs of words from every place with enough words after it.
+            places = np.arange(len(hashes))
+            owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+            inside = places + long <= bounds[owner + 1]
+            starts, stops = np.append(heads[keep], places[inside]), np.append(ends[last[keep]], places[inside] + long)
+            row = np.append(row[keep], owner[inside])
+            spans = span_hashes(hashes, starts, stops)
             yield pa.RecordBatch.from_arrays([
-                ids.take(pa.array(low + row[keep])), pa.array(spans.view(np.int64)),
-                pa.array((index - begin)[keep].astype(np.int32)), pa.array((last - begin)[keep].astype(np.int32)),
+                ids.take(pa.array(low + row)), pa.array(spans.view(np.int64)),
+                pa.array((starts - bounds[row]).astype(np.int32)), pa.array((stops - bounds[row]).astype(np.int32)),
             ], ["doc_id", "run", "first", "last"])
 
 
 @F.arrow_udf(StringType())
 def _cut(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-    """Texts without the sentences in ``cuts``, a list of (first, last) each."""
-    out = texts.to_pylist()
-    for row, spans in enumerate(cuts.to_pylist()):
-        if spans and out[row]:
+    """Texts without the words in ``cuts``, a list of (first, last) each."""
+    out, bounds = texts.to_pylist(), cuts.offsets.to_numpy()
+    firsts, lasts = (cuts.values.field(name).to_numpy(zero_copy_only=False) for name in ("first", "last"))
+    for row, (low, high) in enumerate(zip(bounds[:-1], bounds[1:])):
+        if low < high and out[row]:
             raw = np.frombuffer(out[row].encode(), np.uint8)
-            _, begins = _sentences(raw, np.array([0, len(raw)]))
-            edges = np.append(begins, len(raw))
-            gone = np.zeros(len(raw), bool)
-            for span in spans:
-                gone[edges[span["first"]]:edges[span["last"]]] = True
-            out[row] = raw[~gone].tobytes().decode()
+            begins, _ = word_edges(raw, np.array([0, len(raw)]), SPACED)
+            edges, size = np.concatenate([[0], begins, [len(raw)]]), len(begins) + 1
+            depth = (np.bincount(np.minimum(firsts[low:high], size - 1), minlength=size)
+                     - np.bincount(np.minimum(lasts[low:high], size - 1), minlength=size))
+            gone = np.concatenate([[False], np.cumsum(depth)[:-1] > 0])
+            out[row] = raw[~np.repeat(gone, np.diff(edges))].tobytes().decode()
     return pa.array(out, texts.type)
 
 
@@ -88,16 +95,18 @@ def remove_repeated_spans(docs: DataFrame, sentences: int = 3, words: int = 12,
     """The documents with repeated passages cut out of ``text``; other columns stay as they are.
 
     A run is ``sentences`` sentences, extended until it holds ``words`` words, so
-    that runs of very short sentences don't match by chance, or fewer sentences
-    once they hold ``long`` words. A document too short
+    that runs of very short sentences don't match by chance. Any ``long`` words in a
+    row are a run too, even if they begin or end inside a sentence. A document too short
     for one run counts as a run as a whole. A later copy of a whole document is
     left with an empty text; null and empty texts stay as they are. Rows without
     a doc_id are not compared. Rows that share a doc_id are treated as one document.
     """
-    runs = stage(docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(
-        partial(_runs, sentences=sentences, words=words, long=long), "doc_id long, run long, first int, last int"), "runs")
-    origins = (runs.groupBy("run").agg(F.min(F.struct("doc_id", "first")).alias("origin"), F.count("*").alias("places"))
-               .filter("places > 1").select("run", "origin"))
+    runs = docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(
+        partial(_runs, sentences=sentences, words=words, long=long), "doc_id long, run long, first int, last int")
+    # Most runs occur once; only the others are kept with their places.
+    repeated = stage(runs.groupBy("run").count().filter("count > 1").select("run"), "repeated")
+    runs = stage(runs.join(repeated, "run", "left_semi"), "runs")
+    origins = (runs.groupBy("run").agg(F.min(F.struct("doc_id", "first")).alias("origin")))
     cuts = (runs.join(origins, "run").filter(F.struct("doc_id", "first") != F.col("origin"))
             .groupBy(F.col("doc_id").alias("_cut_doc")).agg(F.collect_list(F.struct("first", "last")).alias("_cuts")))
     return (docs.join(cuts, docs["doc_id"] == cuts["_cut_doc"], "left")

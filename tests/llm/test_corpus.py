@@ -67,6 +67,13 @@ def test_repeated_passages_are_cut(docs):
     assert all(r.score == i for i, r in found.items())
 
 
+def test_long_passages_are_cut_inside_sentences(spark):
+    passage = " ".join(f"term{i}" for i in range(55))
+    rows = [(1, f"Here begins {passage} and ends."), (2, f"Elsewhere  we read {passage} once more."), (3, None)]
+    found = {r.doc_id: r.text for r in span_dedup.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "Elsewhere  we read once more.", 3: None}
+
+
 def test_byte_pairs_match_the_tokenizer_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     library = tiktoken.Encoding("own", pat_str=byte_pairs.PIECES, mergeable_ranks=byte_pairs.read_ranks(path), special_tokens={})
