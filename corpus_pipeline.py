@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, tables_dir)`` and returns a table, which is
 written as Parquet and read again as the next stage's ``docs``. All stages but
 the last return the columns of the documents they get.
+
+Documents without a doc_id, and different texts that share one, are documents of
+their own and keep the doc_id they came with. Rows equal in doc_id and text are copies.
 """
 
 from __future__ import annotations
@@ -60,11 +63,29 @@ def in_short_batches(step: Callable[[SparkSession, DataFrame, str], DataFrame])
     return run_step
 
 
+def with_own_ids(step: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """The stage over ids that tell all different documents apart; the result has the given ids again.
+
+    Only missing ids, and those of all but one of the texts that share an id, are replaced. The new ones come last in order.
+    """
+    @wraps(step)
+    def run_step(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        text = F.xxhash64("text")
+        shared = (docs.filter("doc_id is not null").groupBy(F.col("doc_id").alias("_shared")).agg(F.min(text).alias("_first"), F.max(text).alias("_last"))
+                  .filter("_first < _last").drop("_last"))
+        new = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).bitwiseOR(F.lit(1 << 62))
+        keyed = (docs.join(shared, docs["doc_id"] == F.col("_shared"), "left").withColumn("_given_id", F.col("doc_id"))
+                 .withColumn("doc_id", F.when(F.col("doc_id").isNull() | (text != F.col("_first")), new).otherwise(F.col("doc_id")))
+                 .drop("_shared", "_first"))
+        return step(spark, keyed, tables_dir).withColumn("doc_id", F.col("_given_id")).select(docs.columns)
+    return run_step
+
+
 STAGES = [
-    ("language identification", in_short_batches(known_language)),
-    ("near-duplicate removal", in_short_batches(one_of_each)),
-    ("repeated passage removal", in_short_batches(first_passages)),
-    ("benchmark decontamination", in_short_batches(no_benchmarks)),
+    ("language identification", in_short_batches(with_own_ids(known_language))),
+    ("near-duplicate removal", in_short_batches(with_own_ids(one_of_each))),
+    ("repeated passage removal", in_short_batches(with_own_ids(first_passages))),
+    ("benchmark decontamination", in_short_batches(with_own_ids(no_benchmarks))),
     ("byte-pair encoding", in_short_batches(token_ids)),
 ]
 
