@@ -14,7 +14,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,20 +24,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lojista.llm.storage import new_folder, spread, stage
+from lojista.llm.word_ids import byte_level
 
 BATCH_SEQUENCES = 256
 
 
-@cache
-def _tokenizer(path: str):
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-    from tokenizers import Tokenizer
-
-    found = Tokenizer.from_file(path)
-    found.encode_special_tokens = True
-    return found
-
-
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a folder named as Spark names it."""
     if uri.startswith("file:"):
@@ -55,8 +46,8 @@ def _new_file(store: fs.FileSystem, path: str, schema: pa.Schema) -> Iterator[pa
 
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_id: int, length: int) -> Iterator[pa.RecordBatch]:
-    encoder, part = _tokenizer(tokenizer), TaskContext.get().partitionId()
-    kind = pa.uint16() if encoder.get_vocab_size() <= 1 << 16 else pa.uint32()
+    encoder, part = byte_level(tokenizer), TaskContext.get().partitionId()
+    kind = pa.from_numpy_dtype(encoder.kind)
     store, root = open_folder(folder)
     schema = pa.schema({"tokens": pa.list_(kind, length), "mask": pa.list_(pa.bool_(), length)})
     index = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64()})
@@ -77,7 +68,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_i
             for first in range(0, batch.num_rows, 64):
                 rows = batch.slice(first, 64)
                 texts = [text or "" for text in rows.column("text").to_pylist()]
-                ids = [np.array([*x.ids, end_id], waiting.dtype) for x in encoder.encode_batch_fast(texts, add_special_tokens=False)]
+                ids = [np.append(x, waiting.dtype.type(end_id)) for x in encoder(texts)]
                 lengths.write_batch(pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array([len(x) for x in ids])], schema=index))
                 waiting = np.concatenate([waiting, *ids])
                 documents, total = documents + len(ids), total + sum(map(len, ids))
