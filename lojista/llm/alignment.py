@@ -19,16 +19,17 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lojista.llm.storage import spread, stage
-from lojista.llm.word_ids import WordIds, byte_level, spaced_pieces
+from lojista.llm.word_ids import WordIds, byte_level, spaced_pieces, word_ids
 from lojista.llm.words import row_chunks, text_buffers
 
 #: Bytes of text in a lot and in a lane.
-LOT, LANE = 1 << 22, 512
+LOT, LANE = 1 << 20, 512
 
 
 def merge(a_ends: np.ndarray, b_ends: np.ndarray, lane: int = LANE) -> tuple[np.ndarray, np.ndarray]:
@@ -49,23 +50,21 @@ def merge(a_ends: np.ndarray, b_ends: np.ndarray, lane: int = LANE) -> tuple[np.
         a, b = a + (a_end <= b_end), b + (b_end <= a_end)
         going = (np.maximum(a_end, b_end) <= stop) & (np.minimum(a_end, b_end) < stop)
         a, b, stop = a[going], b[going], stop[going]
-    found = [np.concatenate(side) for side in zip(*links)]
-    order = np.argsort(found[0])
-    return found[0][order], found[1][order]
+    partner = np.full(len(a_ends), -1)
+    for a, b in links:
+        partner[a] = b
+    found = np.flatnonzero(partner >= 0)
+    return found, partner[found]
 
 
 class Lot:
     """Tokens and links of some documents, one after the other."""
 
-    def __init__(self, texts: list[str | None], a_side: WordIds, b_side: WordIds):
-        spaced = [" " + text if text else "" for text in texts]
-        sides = [a_side(spaced), b_side(spaced)]
-        for row, text in enumerate(spaced):
-            whole = text.encode()
-            if any(b"".join(map(side.tokens.__getitem__, ids[row].tolist())) != whole for side, ids in zip((a_side, b_side), sides)):
-                for ids in sides:
-                    ids[row] = ids[row][:0]
-        self.counts = [np.array([len(x) for x in ids]) for ids in sides]
+    def __init__(self, texts: list[str | None], words: WordIds):
+        sides, exact = words([" " + text if text else "" for text in texts])
+        sides = [[x if whole else x[:0] for x, whole in zip(ids, exact)] for ids in sides]
+        a_side, b_side = words.vocabularies
+        self.counts = [np.array([len(x) for x in ids], np.int64) for ids in sides]
         self.a, self.b = (np.concatenate([*ids, np.zeros(0, side.kind)]).astype(np.int64) for side, ids in zip((a_side, b_side), sides))
         self.a_last, self.b_last = merge(np.cumsum(a_side.sizes[self.a]), np.cumsum(b_side.sizes[self.b]))
         #: Where the links of each document begin, and one more.
@@ -92,12 +91,12 @@ class Lot:
 
 
 def _lots(batches: Iterator[pa.RecordBatch], a_path: str, b_path: str) -> Iterator[tuple[pa.RecordBatch, Lot]]:
-    a_side, b_side = byte_level(a_path), spaced_pieces(b_path)
+    words = word_ids(byte_level(a_path), spaced_pieces(b_path))
     for batch in batches:
         _, offsets = text_buffers(batch.column("text"))
         for first, last in row_chunks(offsets, LOT):
             rows = batch.slice(first, last - first)
-            yield rows, Lot(rows.column("text").to_pylist(), a_side, b_side)
+            yield rows, Lot(rows.column("text").to_pylist(), words)
 
 
 def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
@@ -129,7 +128,8 @@ def align(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
 def _summaries(batches: Iterator[pa.RecordBatch], a_path: str, b_path: str) -> Iterator[pa.RecordBatch]:
     """One row for each lot: a summary of each document, the lot's distinct pairs, and each link as a place among these."""
     for rows, lot in _lots(batches, a_path, b_path):
-        pairs, index, counts = np.unique(lot.a[lot.a_last] << 32 | lot.b[lot.b_last], return_inverse=True, return_counts=True)
+        index, pairs = pd.factorize(lot.a[lot.a_last] << 32 | lot.b[lot.b_last])
+        counts = np.bincount(index, minlength=len(pairs))
         digests = [hashlib.sha256(text).hexdigest() if text else "" for text in lot.groups()]
         docs = pa.StructArray.from_arrays(
             [rows.column("doc_id"), *(pa.array(n) for n in (*lot.counts, np.diff(lot.links))), pa.array(digests, pa.string())],

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lojista.llm.storage import new_folder, spread, stage
-from lojista.llm.word_ids import byte_level
+from lojista.llm.word_ids import byte_level, word_ids
 
 BATCH_SEQUENCES = 256
 
@@ -46,8 +46,8 @@ def _new_file(store: fs.FileSystem, path: str, schema: pa.Schema) -> Iterator[pa
 
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_id: int, length: int) -> Iterator[pa.RecordBatch]:
-    encoder, part = byte_level(tokenizer), TaskContext.get().partitionId()
-    kind = pa.from_numpy_dtype(encoder.kind)
+    words, part = word_ids(byte_level(tokenizer)), TaskContext.get().partitionId()
+    kind = pa.from_numpy_dtype(words.vocabularies[0].kind)
     store, root = open_folder(folder)
     schema = pa.schema({"tokens": pa.list_(kind, length), "mask": pa.list_(pa.bool_(), length)})
     index = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64()})
@@ -68,7 +68,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_i
             for first in range(0, batch.num_rows, 64):
                 rows = batch.slice(first, 64)
                 texts = [text or "" for text in rows.column("text").to_pylist()]
-                ids = [np.append(x, waiting.dtype.type(end_id)) for x in encoder(texts)]
+                ids = [np.append(x, waiting.dtype.type(end_id)) for x in words(texts)[0][0]]
                 lengths.write_batch(pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array([len(x) for x in ids])], schema=index))
                 waiting = np.concatenate([waiting, *ids])
                 documents, total = documents + len(ids), total + sum(map(len, ids))

@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from lojista.llm import alignment
-from lojista.llm.word_ids import byte_level
+from lojista.llm.word_ids import WordIds, byte_level
 
 # Made up for these tests.
 TEXTS = [None, "", " ", "plain words here", "plain words here", "don't stop,  now\n\n then   go ", "é 漢字 😀 \t x", "marked ▁ text", "a" * 3000,
@@ -79,6 +79,6 @@ def test_ids_by_word_equal_ids_of_whole_texts(spark, medium_dir, paths):
     texts = [t for t in TEXTS if t] + [r.text or "" for r in spark.read.parquet(f"{medium_dir}/documents.parquet").select("text").collect()]
     model = Tokenizer.from_file(paths[0])
     model.encode_special_tokens = True
-    side = byte_level(paths[0])
-    assert side.wordwise
-    assert [x.tolist() for x in side(texts)] == [x.ids for x in model.encode_batch(texts, add_special_tokens=False)]
+    words = WordIds(byte_level(paths[0]))
+    assert words.wordwise
+    assert [x.tolist() for x in words(texts)[0][0]] == [x.ids for x in model.encode_batch(texts, add_special_tokens=False)]
