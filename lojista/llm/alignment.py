@@ -125,6 +125,11 @@ def align(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
         partial(_aligned, a_path=a_path, b_path=b_path), "doc_id long, a_ids array<int>, b_ids array<int>, a_last array<int>, b_last array<int>")
 
 
+def _place_kind(pairs: int) -> type:
+    """Number type for a place among so many pairs."""
+    return np.uint16 if pairs <= 1 << 16 else np.uint32
+
+
 def _summaries(batches: Iterator[pa.RecordBatch], a_path: str, b_path: str) -> Iterator[pa.RecordBatch]:
     """One row for each lot: a summary of each document, the lot's distinct pairs, and each link as a place among these."""
     for rows, lot in _lots(batches, a_path, b_path):
@@ -136,19 +141,20 @@ def _summaries(batches: Iterator[pa.RecordBatch], a_path: str, b_path: str) -> I
             ["doc_id", "n_a", "n_b", "n_links", "groups_sha256"])
         yield pa.RecordBatch.from_arrays(
             [pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs),
-             *(pa.array([x], pa.list_(pa.int64())) for x in (pairs, counts)), pa.array([index], pa.list_(pa.int32()))],
+             *(pa.array([x], pa.list_(pa.int64())) for x in (pairs, counts)), pa.array([index.astype(_place_kind(len(pairs))).tobytes()], pa.binary())],
             ["docs", "pairs", "counts", "links"])
 
 
 def _scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
-            docs, found, links = (batch.column(name).slice(row, 1).flatten() for name in ("docs", "found", "links"))
+            docs, found = (batch.column(name).slice(row, 1).flatten() for name in ("docs", "found"))
             doc_id, n_a, n_b, n_links, digest = docs.flatten()
             places, totals, best = (x.to_numpy(zero_copy_only=False) for x in found.flatten())
             total, top = np.zeros(len(places), np.int64), np.zeros(len(places), np.int64)
             total[places], top[places] = totals, best
-            index, bounds = links.to_numpy(), np.concatenate([[0], np.cumsum(n_links.to_numpy())])
+            index = np.frombuffer(batch.column("links")[row].as_buffer(), _place_kind(len(places)))
+            bounds = np.concatenate([[0], np.cumsum(n_links.to_numpy())])
             sums = [pa.array(np.diff(np.concatenate([[0], np.cumsum(x[index])])[bounds])) for x in (top, total)]
             yield pa.RecordBatch.from_arrays([doc_id, n_a, n_b, n_links, n_links, *sums, digest],
                                              ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
@@ -164,7 +170,7 @@ def score_alignment(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     """
     lots = stage(docs.select("doc_id", "text").mapInArrow(
         partial(_summaries, a_path=a_path, b_path=b_path),
-        "docs array<struct<doc_id:long,n_a:long,n_b:long,n_links:long,groups_sha256:string>>, pairs array<long>, counts array<long>, links array<int>")
+        "docs array<struct<doc_id:long,n_a:long,n_b:long,n_links:long,groups_sha256:string>>, pairs array<long>, counts array<long>, links binary")
         .withColumn("lot", F.expr("uuid()")), "lots")
     asked = lots.select("lot", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "pair")).select(
         "lot", "place", F.col("pair.pairs").alias("pair"), F.col("pair.counts").alias("n"))

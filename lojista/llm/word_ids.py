@@ -19,7 +19,7 @@ import numpy as np
 
 _CUTS = re.compile(r"(?<=\S)(?= )")
 #: Words that a process remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Characters of new words that are encoded as one text.
 GLUED = 1 << 15
 
