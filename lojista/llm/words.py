@@ -128,3 +128,27 @@ def runs(hashes: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         out = out * np.uint64(_BASE) + hashes[k:n + k]
     return mix(out)
+
+
+def rolling_hashes(values: np.ndarray, size: int) -> np.ndarray:
+    """Hash of each run of ``size`` consecutive 64-bit values, as :func:`span_hashes` gives it."""
+    n = len(values) - size + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    power, inverse = _power_tables(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * power[:len(values)], out=sums[1:])
+    return mix((sums[size:] - sums[:n]) * inverse[:n])
+
+
+def byte_values(raw: np.ndarray) -> np.ndarray:
+    """A random 64-bit value for each byte, to hash runs of bytes as they are."""
+    return _BYTE_VALUES[raw]
+
+
+def least_in_windows(values: np.ndarray, size: int) -> np.ndarray:
+    """Smallest of each ``size`` consecutive values."""
+    least, width = values, 1
+    while 2 * width <= size:
+        least, width = np.minimum(least[:-width], least[width:]), 2 * width
+    return np.minimum(least[:len(least) - (size - width)], least[size - width:]) if width < size else least
