@@ -11,7 +11,7 @@ so equal strings are first brought together:
 3. The stretches of each key are sorted as suffixes, with the length of the common prefix
    between neighbours. A scan with a stack finds the intervals of suffixes that share a prefix. Those
    whose suffixes follow different bytes can't be extended to the left: they are the
-   maximal repeats, and each is returned with all its places.
+   maximal repeats. They form a tree, which holds all places of each.
 
 A key with very many different stretches, such as a phrase that a third of all documents
 hold, would fill one task. Its strings are compared through Spark's own grouping instead, one by one.
@@ -148,7 +148,7 @@ def _sorted_tails(raw: np.ndarray, begin: np.ndarray, rest: np.ndarray, group: n
 
 
 def _maximal(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """``stretch, offset, size, repeat`` of each place of each maximal repeat among the stretches of a key."""
+    """``stretch, offset, size, repeat, parent`` of each place of a maximal repeat among the stretches of a key."""
     for table in _whole_keys(batches):
         columns = {name: table.column(name).to_numpy() for name in ("stretch", "starts", "copies")}
         raw, edges = text_buffers(pa.concat_arrays(table.column("bytes").chunks).cast(pa.large_binary()).view(pa.large_string()))
@@ -178,14 +178,18 @@ def _maximal(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         inner = np.append(False, group[1:] == group[:-1])
         turns = np.cumsum(inner & ((before != np.roll(before, 1)) | (before < 0)))
         found = np.array([x for x in prefix_intervals(np.where(inner, shared + length, 0)) if turns[x[1]] > turns[x[0]]], np.int64).reshape(-1, 3)
-        first, last, size = found.T
-        members = last - first + 1
-        at = np.arange(members.sum()) + np.repeat(first - np.cumsum(members) + members, members)
-        names, sizes = (np.repeat(x, members) for x in (span_hashes(values, begin[first], begin[first] + size).view(np.int64), size))
-        once = ~twin[at]
+        first, last, size = found[np.argsort(found[:, 2], kind="stable")].T
+        names = span_hashes(values, begin[first], begin[first] + size).view(np.int64)
+        # From short to long repeats, so that each place ends up with its longest one.
+        longest, parents = np.full(len(begin), -1), np.full(len(size), -1)
+        for number, (low, high) in enumerate(zip(first.tolist(), last.tolist())):
+            parents[number] = longest[low]
+            longest[low:high + 1] = number
+        at = np.flatnonzero((longest >= 0) & ~twin)
+        longest, parent = longest[at], parents[longest[at]]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(columns["stretch"][owner[at][once]]), pa.array(offset[at][once].astype(np.int32)), pa.array(sizes[once].astype(np.int32)),
-             pa.array(names[once])], ["stretch", "offset", "size", "repeat"])
+            [pa.array(columns["stretch"][owner[at]]), pa.array(offset[at].astype(np.int32)), pa.array(size[longest].astype(np.int32)),
+             pa.array(names[longest]), pa.array(names[parent], mask=parent < 0)], ["stretch", "offset", "size", "repeat", "parent"])
 
 
 def _each_start(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -210,8 +214,10 @@ def _same_document(left: DataFrame, right: DataFrame) -> Column:
 
 
 def find_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
-    """``repeat, size, doc_id, tag, start`` of every place of every maximal repeat of ``length`` bytes or more.
+    """``repeat, parent, size, doc_id, tag, start`` of every place of a maximal repeat of ``length`` bytes or more.
 
+    A place is listed once, under the longest repeat that begins there. ``parent`` is the next shorter repeat that
+    begins this one, so the places of a repeat are its own and those of all repeats below it.
     Texts are taken as UTF-8 bytes and compared as they are; repeats never cross documents. ``repeat`` is a
     hash of the repeated bytes, ``size`` their number and ``start`` the offset of the place. ``tag`` tells
     apart documents that share a doc_id. A repeat is followed through one stretch of text at a time:
@@ -233,13 +239,13 @@ def find_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
             partial(_cut_out, length=length), "key long, stretch long, starts int, copies long, bytes binary")
 
     found = cut_out(distinct.join(wide, "key", "left_anti")).repartition("key").sortWithinPartitions("key").mapInArrow(
-        partial(_maximal, length=length), "stretch long, offset int, size int, repeat long")
+        partial(_maximal, length=length), "stretch long, offset int, size int, repeat long, parent long")
     if not wide.isEmpty():
         single = stage(cut_out(distinct.join(wide, "key", "left_semi")).dropDuplicates(["stretch"]).mapInArrow(
             partial(_each_start, length=length), "stretch long, offset int, repeat long, copies long"), "single")
         equal = single.groupBy("repeat").agg(F.sum("copies").alias("n")).filter("n > 1").select("repeat")
-        found = found.union(single.join(equal, "repeat", "left_semi").select("stretch", "offset", F.lit(length).alias("size"), "repeat"))
-    return shared.join(stage(found, "repeats"), "stretch").select("repeat", "size", "doc_id", "tag", (F.col("first") + F.col("offset")).alias("start"))
+        found = found.union(single.join(equal, "repeat", "left_semi").select("stretch", "offset", F.lit(length).alias("size"), "repeat", F.lit(None).cast("long")))
+    return shared.join(stage(found, "repeats"), "stretch").select("repeat", "parent", "size", "doc_id", "tag", (F.col("first") + F.col("offset")).alias("start"))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -59,12 +59,15 @@ def test_long_texts_and_small_tables(spark, small_dir):
 
 def test_repeats_are_maximal_and_list_all_places(spark):
     rows = [(1, "1" + "abcdefghijkl" + "2"), (2, "3" + "abcdefghijkl" + "4"), (3, "5" + "abcdefgh" + "6"), (4, "only once here")]
-    found = defaultdict(set)
+    texts, places, parents = {}, defaultdict(set), {}
     for r in repeats.find_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 8).collect():
-        text = dict(rows)[r.doc_id][r.start:r.start + r.size]
-        found[r.repeat, text].add((r.doc_id, r.start))
-    assert {text: places for (_, text), places in found.items()}["abcdefgh"] == {(1, 1), (2, 1), (3, 1)}
-    assert len({name for name, _ in found}) == len(found)
+        texts[r.repeat], parents[r.repeat] = dict(rows)[r.doc_id][r.start:r.start + r.size], r.parent
+        places[r.repeat].add((r.doc_id, r.start))
+    for repeat, parent in parents.items():
+        assert parent is None or texts.get(parent, texts[repeat][:8]) == texts[repeat][:len(texts.get(parent, "x" * 8))]
+    shortest = next(name for name, text in texts.items() if text == "abcdefgh")
+    below = places[shortest].union(*(places[name] for name, parent in parents.items() if parent == shortest))
+    assert below == {(1, 1), (2, 1), (3, 1)}
 
 
 def test_intervals_of_common_prefixes():
