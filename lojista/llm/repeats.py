@@ -28,14 +28,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lojista.llm.storage import stage
-from lojista.llm.words import (CHUNK_BYTES, byte_values, least_in_windows, rolling_hashes, row_chunks, slices, span_hashes,
-                               text_buffers)
+from lojista.llm.words import CHUNK_BYTES, byte_values, rolling_hashes, row_chunks, slices, span_hashes, stretches, text_buffers
 
 #: Bytes of the runs whose smallest hash is a key; smaller for short strings.
 GRAM = 40
 #: Different stretches of one key that one task sorts.
 SORTED = 4096
-_PLACE_BITS = 20
 
 
 def _blocks(offsets: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, int]]:
@@ -54,37 +52,15 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
     there. ``own`` tells that two of these may be equal.
     """
     gram = min(GRAM, -(-length // 4))
-    span, places = length - gram + 1, np.uint64((1 << _PLACE_BITS) - 1)
     for batch in batches:
         raw, offsets = text_buffers(batch.column("text"))
         for edges, row in _blocks(offsets, length):
             values = byte_values(raw[edges[0]:edges[-1]])
-            if len(values) < length:
-                continue
-            hashes = rolling_hashes(values, gram)
-            least = least_in_windows(hashes & ~places | np.arange(len(hashes), dtype=np.uint64), span)
-            starts, ends = edges[:-1] - edges[0], edges[1:] - edges[0] - length + 1
-            fits = starts < ends
-            starts, ends = starts[fits], ends[fits]
-            if not len(starts):
-                continue
-            keys = least >> np.uint64(_PLACE_BITS)
-            new = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-            begin = np.unique(np.concatenate([starts, new, ends]))
-            stop = np.append(begin[1:], len(keys))
-            owner = np.searchsorted(starts, begin, side="right") - 1
-            inside = (owner >= 0) & (begin < ends[owner])
-            begin, stop, owner = begin[inside], stop[inside], owner[inside]
-            long = -(-(stop - begin) // span)  # repetitive text may keep a key for longer
-            if (long > 1).any():
-                part = np.arange(long.sum()) - np.repeat(np.cumsum(long) - long, long)
-                begin, stop, owner = np.repeat(begin, long) + part * span, np.repeat(stop, long), np.repeat(owner, long)
-                stop = np.minimum(stop, begin + span)
-            rows = row + np.flatnonzero(fits)[owner]
-            own = (least[begin] & places) != (least[stop - 1] & places)
+            begin, stop, owner, keys, own = stretches(values, edges - edges[0], length, gram)
+            rows = row + owner
             taken = pa.array(rows)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(taken), batch.column("tag").take(taken), pa.array(keys[begin].view(np.int64)),
+                [batch.column("doc_id").take(taken), batch.column("tag").take(taken), pa.array(keys.view(np.int64)),
                  pa.array(span_hashes(values, begin, stop + length - 1).view(np.int64)), pa.array(begin + edges[0] - offsets[rows]),
                  pa.array((stop - begin).astype(np.int32)), pa.array(own)],
                 ["doc_id", "tag", "key", "stretch", "first", "starts", "own"])
@@ -224,10 +200,10 @@ def find_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     longer ones come as several that overlap. Null and short texts have none.
     """
     docs = _tagged(docs.select("doc_id", "text"))
-    stretches = stage(docs.mapInArrow(partial(_stretches, length=length),
-                                      "doc_id long, tag int, key long, stretch long, first long, starts int, own boolean"), "stretches")
-    keys = stretches.groupBy("key").agg(F.count("*").alias("n"), F.bool_or("own").alias("own")).filter("n > 1 or own").select("key")
-    shared = stage(stretches.join(keys, "key", "left_semi").drop("own"), "shared")
+    every = stage(docs.mapInArrow(partial(_stretches, length=length),
+                                  "doc_id long, tag int, key long, stretch long, first long, starts int, own boolean"), "stretches")
+    keys = every.groupBy("key").agg(F.count("*").alias("n"), F.bool_or("own").alias("own")).filter("n > 1 or own").select("key")
+    shared = stage(every.join(keys, "key", "left_semi").drop("own"), "shared")
     distinct = stage(shared.groupBy("key", "stretch").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "tag", "first", "starts")).alias("at")),
                      "distinct")
     wide = distinct.groupBy("key").count().filter(F.col("count") > SORTED).select("key")

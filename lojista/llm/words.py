@@ -152,3 +152,41 @@ def least_in_windows(values: np.ndarray, size: int) -> np.ndarray:
     while 2 * width <= size:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     return np.minimum(least[:len(least) - (size - width)], least[size - width:]) if width < size else least
+
+
+_PLACE_BITS = np.uint64(20)
+_BLOCK = 1 << 19
+
+
+def stretches(values: np.ndarray, edges: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
+    """Neighbouring strings of ``length`` values that share a key: ``(begin, stop, row, key, own)``.
+
+    ``edges`` are the offsets where rows begin and one more; strings don't cross them. The key of a string is the smallest hash of
+    the runs of ``gram`` values within it, so equal strings have equal keys. A stretch has the
+    strings that begin from ``begin`` to before ``stop``; ``own`` tells that two of these may be equal.
+    """
+    if len(values) > _BLOCK + length:
+        parts = []
+        for low in range(0, len(values), _BLOCK):
+            part = values[low:low + _BLOCK + length - 1]
+            begin, stop, *rest = stretches(part, np.clip(edges - low, 0, len(part)), length, gram)
+            parts.append((begin + low, stop + low, *rest))
+        return tuple(map(np.concatenate, zip(*parts)))
+    span, places = length - gram + 1, (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
+    row = np.flatnonzero(np.diff(edges) >= length)
+    if not len(row):
+        return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, bool))
+    starts, ends = edges[row], edges[row + 1] - length + 1
+    hashes = rolling_hashes(values, gram)
+    least = least_in_windows(hashes & ~places | np.arange(len(hashes), dtype=np.uint64), span)
+    keys = least >> _PLACE_BITS
+    begin = np.unique(np.concatenate([starts, np.flatnonzero(keys[1:] != keys[:-1]) + 1, ends]))
+    stop, owner = np.append(begin[1:], len(keys)), np.searchsorted(starts, begin, side="right") - 1
+    inside = (owner >= 0) & (begin < ends[owner])
+    begin, stop, owner = begin[inside], stop[inside], owner[inside]
+    parts = -(-(stop - begin) // span)  # repetitive text may keep a key for longer
+    if (parts > 1).any():
+        part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        begin, stop, owner = np.repeat(begin, parts) + part * span, np.repeat(stop, parts), np.repeat(owner, parts)
+        stop = np.minimum(stop, begin + span)
+    return begin, stop, row[owner], keys[begin], (least[begin] & places) != (least[stop - 1] & places)
