@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lojista.llm.storage import stage
+from lojista.llm.storage import discard, stage
 from lojista.llm.words import CHUNK_BYTES, byte_values, rolling_hashes, row_chunks, slices, span_hashes, stretches, text_buffers
 
 #: Bytes of the runs whose smallest hash is a key; smaller for short strings.
@@ -189,21 +189,14 @@ def _same_document(left: DataFrame, right: DataFrame) -> Column:
     return left["doc_id"].eqNullSafe(right["_doc"]) & (left["tag"] == right["_tag"])
 
 
-def find_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
-    """``repeat, parent, size, doc_id, tag, start`` of every place of a maximal repeat of ``length`` bytes or more.
-
-    A place is listed once, under the longest repeat that begins there. ``parent`` is the next shorter repeat that
-    begins this one, so the places of a repeat are its own and those of all repeats below it.
-    Texts are taken as UTF-8 bytes and compared as they are; repeats never cross documents. ``repeat`` is a
-    hash of the repeated bytes, ``size`` their number and ``start`` the offset of the place. ``tag`` tells
-    apart documents that share a doc_id. A repeat is followed through one stretch of text at a time:
-    longer ones come as several that overlap. Null and short texts have none.
-    """
+def _search(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """The places ``doc_id, tag, first`` of each ``stretch``, and the repeats within the different ones."""
     docs = _tagged(docs.select("doc_id", "text"))
     every = stage(docs.mapInArrow(partial(_stretches, length=length),
                                   "doc_id long, tag int, key long, stretch long, first long, starts int, own boolean"), "stretches")
     keys = every.groupBy("key").agg(F.count("*").alias("n"), F.bool_or("own").alias("own")).filter("n > 1 or own").select("key")
     shared = stage(every.join(keys, "key", "left_semi").drop("own"), "shared")
+    discard(every)
     distinct = stage(shared.groupBy("key", "stretch").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "tag", "first", "starts")).alias("at")),
                      "distinct")
     wide = distinct.groupBy("key").count().filter(F.col("count") > SORTED).select("key")
@@ -221,30 +214,59 @@ def find_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
             partial(_each_start, length=length), "stretch long, offset int, repeat long, copies long"), "single")
         equal = single.groupBy("repeat").agg(F.sum("copies").alias("n")).filter("n > 1").select("repeat")
         found = found.union(single.join(equal, "repeat", "left_semi").select("stretch", "offset", F.lit(length).alias("size"), "repeat", F.lit(None).cast("long")))
-    return shared.join(stage(found, "repeats"), "stretch").select("repeat", "parent", "size", "doc_id", "tag", (F.col("first") + F.col("offset")).alias("start"))
+    found = stage(found, "repeats")
+    discard(distinct)
+    return shared.select("stretch", "doc_id", "tag", "first"), found
+
+
+def find_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+    """``repeat, parent, size, doc_id, tag, start`` of every place of a maximal repeat of ``length`` bytes or more.
+
+    A place is listed once, under the longest repeat that begins there. ``parent`` is the next shorter repeat that
+    begins this one, so the places of a repeat are its own and those of all repeats below it.
+    Texts are taken as UTF-8 bytes and compared as they are; repeats never cross documents. ``repeat`` is a
+    hash of the repeated bytes, ``size`` their number and ``start`` the offset of the place. ``tag`` tells
+    apart documents that share a doc_id. A repeat is followed through one stretch of text at a time:
+    longer ones come as several that overlap. Null and short texts have none.
+    """
+    shared, found = _search(docs, length)
+    return shared.join(found, "stretch").select("repeat", "parent", "size", "doc_id", "tag", (F.col("first") + F.col("offset")).alias("start"))
+
+
+def _joined(places: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``row, first, last`` of the spans that the (start, size) of each row cover, without overlaps."""
+    row = np.repeat(np.arange(len(places)), places.fill_null([]).value_lengths().to_numpy())
+    start, size = (x.to_numpy() for x in places.flatten().flatten())
+    if not len(row):
+        return row, start, start
+    shift = row * int((start + size).max() + 1)  # rows lie one after the other
+    order = np.argsort(start + shift, kind="stable")
+    first, last = (start + shift)[order], np.maximum.accumulate((start + size + shift)[order])
+    new = np.flatnonzero(np.append(True, first[1:] > last[:-1]))
+    row = row[order][new]
+    return row, first[new] - shift[order][new], last[np.append(new[1:], len(last)) - 1] - shift[order][new]
+
+
+def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``stretch, offset, size`` of all that the places in each stretch cover."""
+    for batch in batches:
+        row, first, last = _joined(batch.column("places"))
+        yield pa.RecordBatch.from_arrays([batch.column("stretch").take(pa.array(row)), pa.array(first.astype(np.int32)), pa.array((last - first).astype(np.int32))],
+                                         ["stretch", "offset", "size"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``kept`` bytes and ``removed`` spans of each text, beside its other columns."""
+    """``kept`` bytes and ``removed`` spans of each text, beside the text."""
     for batch in (part for whole in batches for part in slices(whole, 256)):
         raw, offsets = text_buffers(batch.column("text"))
-        kept, removed = [], []
-        for row, places in enumerate(batch.column("_places")):
-            text, spans = raw[offsets[row]:offsets[row + 1]], []
-            if places.is_valid:
-                start, size = (x.to_numpy() for x in places.values.flatten())
-                depth = np.zeros(len(text) + 1, np.int64)
-                np.add.at(depth, start, 1)
-                np.add.at(depth, start + size, -1)
-                gone = np.cumsum(depth)[:-1] > 0
-                edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
-                spans, text = [{"first": a, "last": b} for a, b in edges.reshape(-1, 2).tolist()], text[~gone]
-            kept.append(text.tobytes())
-            removed.append(spans)
-        rest = [name for name in batch.schema.names if name not in ("_places", "kept", "removed")]
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(name) for name in rest), pa.array(kept, pa.binary()), pa.array(removed, pa.list_(pa.struct({"first": pa.int64(), "last": pa.int64()})))],
-            [*rest, "kept", "removed"])
+        row, first, last = _joined(batch.column("places"))
+        bounds, kept = np.searchsorted(row, np.arange(batch.num_rows + 1)), []
+        for low, high, begin, end in zip(bounds, bounds[1:], offsets, offsets[1:]):
+            starts, stops = [begin, *(begin + last[low:high])], [*(begin + first[low:high]), end]
+            kept.append(b"".join(raw[a:b].tobytes() for a, b in zip(starts, stops)))
+        spans = pa.StructArray.from_arrays([pa.array(first.astype(np.int64)), pa.array(last.astype(np.int64))], ["first", "last"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), pa.array(kept, pa.binary()),
+                                          pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), spans)], ["doc_id", "text", "kept", "removed"])
 
 
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -253,11 +275,13 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     Every byte within a string of ``length`` bytes that also starts elsewhere is removed, from all of its
     places. What is kept may split a character. Null texts have no bytes. Repeated rows are copies of each other.
     """
-    repeats = find_repeats(docs, length)
-    places = (repeats.groupBy(F.col("doc_id").alias("_doc"), F.col("tag").alias("_tag"), "start").agg(F.max("size").alias("size"))
-              .groupBy("_doc", "_tag").agg(F.collect_list(F.struct("start", "size")).alias("_places")))
+    shared, found = _search(docs, length)
+    covered = found.groupBy("stretch").agg(F.collect_list(F.struct("offset", "size")).alias("places")).mapInArrow(
+        _covered, "stretch long, offset int, size int")
+    places = shared.join(covered, "stretch").groupBy(F.col("doc_id").alias("_doc"), F.col("tag").alias("_tag")).agg(
+        F.collect_list(F.struct((F.col("first") + F.col("offset")).alias("start"), F.col("size").cast("long").alias("size"))).alias("places"))
     docs = _tagged(docs.select("doc_id", "text"))
-    return docs.join(places, _same_document(docs, places), "left").select("doc_id", "text", "_places").mapInArrow(
+    return docs.join(places, _same_document(docs, places), "left").select("doc_id", "text", "places").mapInArrow(
         _remove, "doc_id long, text string, kept binary, removed array<struct<first:long,last:long>>")
 
 

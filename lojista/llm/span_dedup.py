@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from lojista.llm.storage import stage
+from lojista.llm.storage import discard, stage
 from lojista.llm.words import SPACED, hash_words, row_chunks, span_hashes, stretches, text_buffers, text_words, word_edges
 
 _SENTENCE_ENDS = np.isin(np.arange(256), np.frombuffer(b".!?", np.uint8))
@@ -141,6 +141,7 @@ def _long_cuts(docs: DataFrame, long: int) -> DataFrame:
     every = stage(docs.mapInArrow(partial(_long_runs, long=long), "doc_id long, key long, stretch long, first int, starts int, own boolean"), "stretches")
     keys = every.groupBy("key").agg(F.count("*").alias("n"), F.bool_or("own").alias("own")).filter("n > 1 or own").select("key")
     shared = stage(every.join(keys, "key", "left_semi").select("doc_id", "stretch", "first", "starts"), "shared")
+    discard(every)
     wanted = (shared.groupBy("stretch").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "starts")).alias("at"))
               .groupBy(F.col("at.doc_id").alias("_doc")).agg(F.collect_list(F.struct("stretch", "at.first", "at.starts", "copies")).alias("wanted")))
     # Each different stretch is taken apart once, where it comes first.
@@ -152,6 +153,7 @@ def _long_cuts(docs: DataFrame, long: int) -> DataFrame:
     passages = stage(runs.join(origins, "run").groupBy(
         "stretch", F.col("origin.doc_id").alias("source"), (F.col("origin.first") - F.col("offset")).alias("source_first")).agg(
         F.min("offset").alias("low"), F.max("offset").alias("high")), "passages")
+    discard(runs)
     own = F.col("source") == F.col("doc_id")
     begin = F.greatest("first", F.when(own, F.col("source_first") + long).otherwise(0))
     return (shared.join(passages, "stretch").filter(~own | (F.col("source_first") != F.col("first")))

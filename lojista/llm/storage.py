@@ -14,6 +14,10 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+#: Folders of staged tables that this process wrote and has not discarded.
+_staged: set[str] = set()
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write a table once and read it back.
 
@@ -22,9 +26,19 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
+    _staged.add(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(df: DataFrame) -> None:
+    """Delete a table of :func:`stage` that nothing will read again."""
+    spark = df.sparkSession
+    for path in [path for path in _staged if any(f"/{path.rsplit('/', 1)[1]}/" in file for file in df.inputFiles()[:1])]:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _staged.remove(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal rows out evenly before a step whose work outweighs its bytes.
 
