@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 PIECES = r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: States, and pieces, that a process remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 #: Bytes read between two attempts to emit settled tokens.
 EMIT_EVERY = 512
 
@@ -214,8 +214,13 @@ def _blocks(ids: pa.Array, size: int = 4096) -> Iterator[list[int]]:
         yield ids.slice(first, size).to_numpy().tolist()
 
 
+@cache
+def _tokens(path: str) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
 def _decode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    tokens = _pieces(path).transducer.tokens
+    tokens = _tokens(path)
     for batch in batches:
         for first in range(0, batch.num_rows, 256):
             part = batch.slice(first, 256)

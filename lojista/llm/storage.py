@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +23,15 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """Write a table once and read it back.
 
     Later steps then start from files that every executor can read, so a lost
-    executor costs its running tasks only and nothing is computed twice.
+    executor costs its running tasks only and nothing is computed twice. The shuffle
+    files behind the table are given up: Spark deletes them once its driver has collected
+    the plans that refer to them, which would otherwise take until its memory is full.
     """
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     _staged.add(path)
+    gc.collect()
+    df.sparkSession._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
