@@ -271,16 +271,16 @@ def order_search(orders: DataFrame, text: str, source: str | None, start: str, e
     return cur.filter(cond).select("order_id", "company_id", "created_at", "amount", "buyer_name", "source")
 
 
-def run_order_search(spark: SparkSession, root: str, text: str = "azul", source: str = "app",
+def run_order_search(spark: SparkSession, root: str, text: str = "FALCÃO", source: str = "app",
                      start: str = "2025-01-01", end: str = "2025-03-31") -> DataFrame:
     return order_search(Tables(spark, root).shop_orders, text, source, start, end)
 
 
 ORDER_SEARCH_SQL = "WITH " + CURRENT_ORDERS_CTE + """
 SELECT order_id, company_id, created_at, amount, buyer_name, source FROM cur
-WHERE (contains(lower(strip_accents(coalesce(buyer_name, ''))), 'azul')
-       OR contains(lower(strip_accents(coalesce(order_id, ''))), 'azul')
-       OR contains(lower(strip_accents(coalesce(company_id, ''))), 'azul'))
+WHERE (contains(lower(strip_accents(coalesce(buyer_name, ''))), 'falcao')
+       OR contains(lower(strip_accents(coalesce(order_id, ''))), 'falcao')
+       OR contains(lower(strip_accents(coalesce(company_id, ''))), 'falcao'))
   AND lower(trim(source)) = 'app'
   AND CAST(created_at AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'"""
 

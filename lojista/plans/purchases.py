@@ -28,14 +28,14 @@ def snapshot_order(columns: list[str] | None = None) -> list[Column]:
     order = [F.col("generated_at").desc_nulls_last(), F.col("updated_at").desc_nulls_last(),
              F.col("status").desc_nulls_last()]
     if has("metadata_json"):
-        order.append(F.col("metadata_json").desc_nulls_last())
+        order.append(F.col("metadata_json").isNotNull().desc())
     if has("installments"):
         order.append(F.when(F.col("installments").isNull(), F.lit(0)).otherwise(
             F.size(F.filter("installments", lambda x: x["due"].isNull()))).asc())
     if has("fee_cents"):
-        order.append(F.col("fee_cents").desc_nulls_last())
+        order.append(F.col("fee_cents").isNotNull().desc())
     if has("tags"):
-        order.append(F.coalesce(F.array_join("tags", ","), F.lit("")).desc())
+        order.append(F.to_json("tags").desc_nulls_last())
     return order
 
 
@@ -68,8 +68,8 @@ def run_purchase_installments_flatten(spark: SparkSession, root: str) -> DataFra
 
 # The snapshot order in SQL: newest, then the most complete payload.
 SNAPSHOT_ORDER_SQL = """generated_at DESC NULLS LAST, updated_at DESC NULLS LAST, status DESC NULLS LAST,
-  metadata_json DESC NULLS LAST, coalesce(len(list_filter(installments, lambda x: x.due IS NULL)), 0) ASC,
-  fee_cents DESC NULLS LAST, coalesce(array_to_string(tags, ','), '') DESC"""
+  (metadata_json IS NOT NULL) DESC, coalesce(len(list_filter(installments, lambda x: x.due IS NULL)), 0) ASC,
+  (fee_cents IS NOT NULL) DESC, to_json(tags)::VARCHAR DESC NULLS LAST"""
 
 NEWEST_SNAPSHOTS_CTE = """ns AS (SELECT * EXCLUDE (rn_) FROM (
   SELECT *, row_number() OVER (PARTITION BY purchase_id ORDER BY """ + SNAPSHOT_ORDER_SQL + """) AS rn_

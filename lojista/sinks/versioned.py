@@ -1,10 +1,13 @@
-"""Tables kept as numbered versions with a pointer written last.
+"""Tables kept as numbered versions that an append-only log names.
 
-Without a transactional table format, an update never overwrites the files
-it reads: each commit writes a complete new version folder and then moves
-the pointer. Readers follow the pointer, so they see the old or the new
-version, never a half-written one. Re-running a commit writes the same
-version again, which makes retries safe. One writer per table is assumed.
+Without a transactional table format, an update never touches the files a reader may
+use: each commit writes a folder of its own and then appends one line to the log. A reader
+takes the newest line, so it sees the old or the new version, never a half-written one, and
+a job that stops between any two writes leaves the old version as it was. Its next run writes the
+unfinished version again. One writer per table is assumed.
+
+Updates by key split a table by the hash of the key. A batch writes only the buckets
+that hold its keys; the log says which version each bucket was last written in.
 """
 
 from __future__ import annotations
@@ -12,46 +15,59 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lojista.operators.versions import collapse_versions
 
+_BUCKET = "key_bucket"
+_LOG_SCHEMA = "version bigint, batch string, buckets int, parts map<string, bigint>"
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    @property
-    def _pointer(self) -> str:
-        return f"{self.path}/_current"
-
-    def _pointer_row(self):
+    def _newest(self) -> Row | None:
+        """The log's line for the current version."""
         try:
-            return self.spark.read.schema("version bigint, batch string").json(self._pointer).first()
-        except AnalysisException:
+            return self.spark.read.schema(_LOG_SCHEMA).json(f"{self.path}/_log").orderBy(F.desc("version")).first()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
+    def _publish(self, version: int, batch: str | None, buckets: int = 0, parts: dict[str, int] | None = None) -> int:
+        """Make a version current. Spark shows an appended file only once it is complete."""
+        line = self.spark.createDataFrame([(version, batch, buckets, parts or {})], _LOG_SCHEMA)
+        line.coalesce(1).write.mode("append").json(f"{self.path}/_log")
+        return version
+
     def version(self) -> int | None:
-        row = self._pointer_row()
-        return None if row is None else int(row.version)
+        row = self._newest()
+        return None if row is None else row.version
 
     def last_batch(self) -> str | None:
         """Key of the batch the current version applied, if it recorded one."""
-        row = self._pointer_row()
+        row = self._newest()
         return None if row is None else row.batch
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/v{version:06d}"
 
+    def _read_parts(self, parts: dict[str, int]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.version_path(version)}/{_BUCKET}={bucket}" for bucket, version in sorted(parts.items())])
+
     def read(self) -> DataFrame | None:
-        v = self.version()
-        return None if v is None else self.spark.read.parquet(self.version_path(v))
+        row = self._newest()
+        if row is None:
+            return None
+        return self._read_parts(row.parts) if row.parts else self.spark.read.parquet(self.version_path(row.version))
 
     def commit(self, df: DataFrame, partition_by: Sequence[str] | None = None,
                batch: str | None = None) -> int:
-        """Write ``df`` as the next version, then move the pointer to it.
+        """Write ``df`` as the whole next version.
 
         ``batch`` names the input batch this version applies; writers that
         apply batches in a fixed order compare it with :meth:`last_batch` to
@@ -62,9 +78,32 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.version_path(v))
-        (self.spark.createDataFrame([(v, batch)], "version bigint, batch string").coalesce(1)
-         .write.mode("overwrite").json(self._pointer))
-        return v
+        return self._publish(v, batch)
+
+    def replace_rows(self, rows: DataFrame, key: Sequence[str], batch: str | None = None, buckets: int = 64) -> int:
+        """Write the next version, in which ``rows`` (unique on ``key``) replace those with the same key.
+
+        Only buckets that ``rows`` fall into are written. ``buckets`` counts when the table is first written by
+        key; one bucket should fit into a task.
+        """
+        newest = self._newest()
+        v, parts = (newest.version if newest else 0) + 1, dict(newest.parts) if newest else {}
+        buckets = newest.buckets if parts else buckets
+        if rows.isEmpty():
+            return self._publish(v, batch, buckets, parts) if parts else self.commit(self.read() if newest else rows, batch=batch)
+        number = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+        if newest is not None:
+            current = self.read()
+            rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in current.schema])
+            if parts:
+                touched = {str(r[0]) for r in rows.select(number).distinct().collect()}  # at most one for each bucket
+                held = {bucket: version for bucket, version in parts.items() if bucket in touched}
+                current = self._read_parts(held) if held else current.limit(0)
+            rows = current.join(rows.select(*key), list(key), "left_anti").select(rows.columns).unionByName(rows)
+        path = self.version_path(v)
+        rows.withColumn(_BUCKET, number).repartition(_BUCKET).write.mode("overwrite").partitionBy(_BUCKET).parquet(path)
+        written = self.spark.read.parquet(path).select(_BUCKET).distinct().collect()
+        return self._publish(v, batch, buckets, parts | {str(r[0]): v for r in written})
 
 
 def upsert(table: VersionedTable, updates: DataFrame, key: Sequence[str], collapse: bool = True,
@@ -74,19 +113,32 @@ def upsert(table: VersionedTable, updates: DataFrame, key: Sequence[str], collap
     Updates are first reduced to one row per key (per-column maximum) so the
     result is unique on the key; the table is created on first use.
     """
-    rows = collapse_versions(updates, list(key)) if collapse else updates
-    current = table.read()
-    if current is None:
-        merged = rows
-    else:
-        merged = current.join(rows.select(*key), list(key), "left_anti").unionByName(rows.select(*current.columns))
-    return table.commit(merged, batch=batch)
-
-
-def append_snapshot(df: DataFrame, path: str, stamp_col: str, partition_col: str = "snapshot_date") -> str:
-    """Append a batch stamped with its snapshot time into a table partitioned
-    by snapshot date; dynamic partition overwrite makes a retried batch
-    replace its own partitions instead of doubling them."""
-    (df.withColumn(partition_col, F.to_date(stamp_col)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
-    return path
+    return table.replace_rows(collapse_versions(updates, list(key)) if collapse else updates, key, batch)
+
+
+def append_snapshot(table: VersionedTable, snapshot: DataFrame, key: Sequence[str], taken_at: str) -> int:
+    """Add the state of a source at ``taken_at`` (an ISO timestamp) to its history.
+
+    The history has a row for each state of a key, valid from ``valid_from`` to before ``valid_to``, so an
+    unchanged row is stored once however many snapshots hold it. Snapshots come in order of time; one
+    that is not newer than the last is skipped, so a job may run again. ``snapshot`` is unique on ``key``.
+    """
+    done = table.last_batch()
+    if done is not None and taken_at <= done:
+        return table.version()
+    at, columns = F.lit(taken_at).cast("timestamp_ntz"), snapshot.columns
+    new = snapshot.withColumn("valid_from", at).withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
+    history = table.read()
+    if history is not None:
+        valid = history.filter("valid_to is null")
+        state = F.struct(*columns)
+        known, seen = valid.select(state.alias("_known")), snapshot.select(state.alias("_seen"))
+        ended = valid.join(seen, state.eqNullSafe(F.col("_seen")), "left_anti").withColumn("valid_to", at)
+        new = new.join(known, state.eqNullSafe(F.col("_known")), "left_anti").unionByName(ended)
+    return table.replace_rows(new, [*key, "valid_from"], taken_at)
+
+
+def snapshot_at(table: VersionedTable, moment: str) -> DataFrame:
+    """The source as the last snapshot up to ``moment`` had it."""
+    at = F.lit(moment).cast("timestamp_ntz")
+    return table.read().filter((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))).drop("valid_from", "valid_to")

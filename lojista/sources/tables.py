@@ -1,4 +1,7 @@
-"""Read the platform's tables from a folder of Parquet datasets."""
+"""Read the platform's tables from a folder of Parquet datasets or from a catalog schema.
+
+Reports name their source by its root: a folder, or ``catalog:`` and the name of a schema.
+"""
 
 from __future__ import annotations
 
@@ -11,9 +14,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+CATALOG = "catalog:"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table under its declared schema; columns are pruned and filters
-    pushed to the Parquet scan by the optimizer."""
+    pushed to the Parquet scan by the optimizer. Catalog tables keep the schema and buckets they were saved with."""
+    if root.startswith(CATALOG):
+        return spark.table(f"{root.removeprefix(CATALOG)}.{name}")
     reader = spark.read
     schema = TABLES.get(name)
     if schema is not None:

@@ -64,7 +64,7 @@ def upsert_current(batch: DataFrame, table: VersionedTable, batch_id: int) -> No
     newest = batch.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
     current = table.read()
     if current is None:
-        table.commit(newest, batch=key)
+        table.replace_rows(newest, ["purchase_id"], key)
         return
     # The stored row of each touched purchase competes with the batch's
     # newest under the same order; on a full tie the stored row stays, so a
@@ -73,8 +73,7 @@ def upsert_current(batch: DataFrame, table: VersionedTable, batch_id: int) -> No
     contest = touched.withColumn("_stored", F.lit(1)).unionByName(newest.withColumn("_stored", F.lit(0)))
     pick = Window.partitionBy("purchase_id").orderBy(*snapshot_order(batch.columns), F.col("_stored").desc())
     winners = contest.withColumn("_rn", F.row_number().over(pick)).filter("_rn = 1").drop("_rn", "_stored")
-    merged = current.join(newest.select("purchase_id"), "purchase_id", "left_anti").unionByName(winners)
-    table.commit(merged, batch=key)
+    table.replace_rows(winners, ["purchase_id"], key)
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, location: str) -> None:

@@ -87,10 +87,10 @@ def test_distinct_buyers_close_to_exact(spark, medium_dir):
 
 
 def test_order_search_matches_sql(spark, medium_dir):
-    assert_same(orders.run_order_search(spark, medium_dir), orders.ORDER_SEARCH_SQL, medium_dir, min_rows=0)
+    assert_same(orders.run_order_search(spark, medium_dir), orders.ORDER_SEARCH_SQL, medium_dir)
     df = orders.order_search(spark.read.parquet(f"{medium_dir}/shop_orders.parquet"), "SALES", "app",
                              "2025-01-01", "2025-03-31")
-    assert_same(df, orders.ORDER_SEARCH_SQL.replace("'azul'", "'sales'"), medium_dir)
+    assert_same(df, orders.ORDER_SEARCH_SQL.replace("'falcao'", "'sales'"), medium_dir)
 
 
 def test_order_page_matches_sql(spark, medium_dir):
