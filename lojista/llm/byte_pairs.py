@@ -240,12 +240,22 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
                                                       "doc_id long, ids array<int>, text string")
 
 
+def _both_ways(batches: Iterator[pa.RecordBatch], path: str, pattern: str) -> Iterator[pa.RecordBatch]:
+    yield from _decode(_encode(batches, path, pattern), path)
+
+
+def encode_and_decode(docs: DataFrame, ranks_path: str, pattern: str = PIECES) -> DataFrame:
+    """``doc_id, ids, text``: the ids of each text and the text they stand for, from one Python process a task."""
+    return docs.select("doc_id", "text").mapInArrow(partial(_both_ways, path=ranks_path, pattern=pattern),
+                                                    "doc_id long, ids array<int>, text string")
+
+
 def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Encode and decode every text: ``doc_id, n_tokens, ids_sha256, decoded_sha256``.
 
     The digests cover the decimal ids joined by spaces and the decoded UTF-8 bytes.
     """
-    return decode(encode(docs, ranks_path), ranks_path).select(
+    return encode_and_decode(docs, ranks_path).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

@@ -201,21 +201,21 @@ def _search(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
                      "distinct")
     wide = distinct.groupBy("key").count().filter(F.col("count") > SORTED).select("key")
 
-    def cut_out(chosen: DataFrame) -> DataFrame:
-        wanted = chosen.groupBy(F.col("at.doc_id").alias("_doc"), F.col("at.tag").alias("_tag")).agg(
-            F.collect_list(F.struct("key", "stretch", "at.first", "at.starts", "copies")).alias("wanted"))
-        return docs.join(wanted, _same_document(docs, wanted)).select("text", "wanted").mapInArrow(
-            partial(_cut_out, length=length), "key long, stretch long, starts int, copies long, bytes binary")
-
-    found = cut_out(distinct.join(wide, "key", "left_anti")).repartition("key").sortWithinPartitions("key").mapInArrow(
+    wanted = distinct.groupBy(F.col("at.doc_id").alias("_doc"), F.col("at.tag").alias("_tag")).agg(
+        F.collect_list(F.struct("key", "stretch", "at.first", "at.starts", "copies")).alias("wanted"))
+    texts = stage(docs.join(wanted, _same_document(docs, wanted)).select("text", "wanted").mapInArrow(
+        partial(_cut_out, length=length), "key long, stretch long, starts int, copies long, bytes binary"), "texts")
+    wide = stage(wide, "wide")
+    found = texts.join(wide, "key", "left_anti").repartition("key").sortWithinPartitions("key").mapInArrow(
         partial(_maximal, length=length), "stretch long, offset int, size int, repeat long, parent long")
     if not wide.isEmpty():
-        single = stage(cut_out(distinct.join(wide, "key", "left_semi")).dropDuplicates(["stretch"]).mapInArrow(
+        single = stage(texts.join(wide, "key", "left_semi").dropDuplicates(["stretch"]).mapInArrow(
             partial(_each_start, length=length), "stretch long, offset int, repeat long, copies long"), "single")
         equal = single.groupBy("repeat").agg(F.sum("copies").alias("n")).filter("n > 1").select("repeat")
         found = found.union(single.join(equal, "repeat", "left_semi").select("stretch", "offset", F.lit(length).alias("size"), "repeat", F.lit(None).cast("long")))
     found = stage(found, "repeats")
-    discard(distinct)
+    for table in (distinct, texts):
+        discard(table)
     return shared.select("stretch", "doc_id", "tag", "first"), found
 
 

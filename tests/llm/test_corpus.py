@@ -77,7 +77,7 @@ def test_long_passages_are_cut_inside_sentences(spark):
 def test_byte_pairs_match_the_tokenizer_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     library = tiktoken.Encoding("own", pat_str=byte_pairs.PIECES, mergeable_ranks=byte_pairs.read_ranks(path), special_tokens={})
-    for r in byte_pairs.decode(byte_pairs.encode(docs, path), path).collect():
+    for r in [*byte_pairs.decode(byte_pairs.encode(docs, path), path).collect(), *byte_pairs.encode_and_decode(docs, path).collect()]:
         assert r.ids == library.encode_ordinary(TEXTS[r.doc_id] or "") and r.text == (TEXTS[r.doc_id] or "")
 
 
