@@ -51,7 +51,7 @@ def no_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each text, with the text decoded from them."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks)
+    return byte_pairs.encode_and_decode(docs, ranks)
 
 
 def in_short_batches(step: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
