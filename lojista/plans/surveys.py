@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lojista.functions.identifiers import phone_key
 from lojista.functions.text import squish
+from lojista.sources.tables import Tables
 
 NO_ROLE = "no role"
 
@@ -31,33 +32,32 @@ def match_respondents(users: DataFrame, roles: DataFrame, responses: DataFrame)
 
 # ------------------------------------------------------------- form scores
 
-# Answer fields: the company is the first non-blank of these, in order.
-COMPANY_FIELDS = ("empresa", "company", "loja")
-PRODUCT_SCORE_FIELD = "nota_produto"
-STAFF_SCORE_FIELD = "nota_atendimento"
-TEST_MARKER = "teste"
-_NUMBER = r"(\d+(?:[.,]\d+)?)"
+_FORMS = "array<struct<submittedAt: bigint, values: array<struct<name: string, value: string>>>>"
 
 
-def _first_number(c) -> F.Column:
-    return F.regexp_replace(F.nullif(F.regexp_extract(F.coalesce(c, F.lit("")), _NUMBER, 1), F.lit("")),
-                            ",", ".").try_cast("double")
+def form_scores(documents: DataFrame, company_fields: tuple[str, ...] = ("company", "store_name", "brand"),
+                ratings: tuple[str, ...] = ("product_rating", "team_rating")) -> DataFrame:
+    """Company, UTC date and ratings (0 to 10) of each form submission on landed pages.
 
+    Each of ``ratings`` is a column, null where the answer holds no number. The company is the answer to
+    whichever of ``company_fields`` the form has. Of repeated answers the last counts; a page that was delivered
+    again adds nothing. Submissions without a company or any rating, and those of test companies, are left out.
+    """
+    forms = (documents.filter(F.col("source") == "form_submissions")
+             .select(F.explode(F.try_variant_get(F.try_parse_json("body"), "$.results", _FORMS)).alias("form")).select("form.*").distinct())
 
-def score_submissions(submissions: DataFrame) -> DataFrame:
-    """Score, company and UTC date of each form submission.
+    def answer(name: str) -> Column:
+        return F.try_element_at(F.filter("values", lambda pair: pair["name"] == name), F.lit(-1))["value"]
 
-    The company is the first non-blank of the company fields; submissions
-    of test companies (or none) are dropped. The score is the first number
-    in the product answer, else in the staff answer.
-    """
-    a = F.col("answers")
-    company = F.coalesce(*[F.nullif(squish(F.try_element_at(a, F.lit(f))), F.lit("")) for f in COMPANY_FIELDS])
-    score = F.coalesce(_first_number(F.try_element_at(a, F.lit(PRODUCT_SCORE_FIELD))),
-                       _first_number(F.try_element_at(a, F.lit(STAFF_SCORE_FIELD))))
-    out = submissions.select("submission_id", company.alias("company"), score.alias("score"),
-                             F.to_date("submitted_at").alias("submitted_on"))
-    return out.filter(F.col("company").isNotNull() & ~F.lower(F.col("company")).contains(TEST_MARKER))
+    scored = forms.select(
+        F.to_date(F.timestamp_millis("submittedAt")).alias("submitted_on"),
+        F.try_element_at(F.filter(F.array(*[squish(answer(name)) for name in company_fields]), lambda text: text != ""), F.lit(1)).alias("company"),
+        *[F.regexp_substr(answer(name), F.lit(r"\b(10|[0-9])\b")).cast("int").alias(name) for name in ratings])
+    return scored.filter(~F.lower("company").contains("teste") & F.coalesce(*ratings).isNotNull())
+
+
+def run_form_scores(spark: SparkSession, root: str) -> DataFrame:
+    return form_scores(Tables(spark, root).landed_documents)
 
 
 # ------------------------------------------------------- satisfaction sheet

@@ -8,17 +8,12 @@ distributed scan each:
   where each row is an object keyed ``Table[Column]``; an envelope with an
   ``error`` gives no rows. Only the first table of the first result counts;
 * CRM pages: ``{"results": [{"id", "properties": {...}}], "paging": ...}``;
-* form-submission pages: ``{"results": [{"conversionId", "submittedAt",
-  "values": [{"name", "value"}]}], "paging": ...}``, whose name/value pairs
-  become a map in which the last duplicate name wins;
 * purchase lookups: one provider answer per (workspace, transaction)
   request, kept when it succeeded and holds a purchase.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,10 +29,7 @@ TICKET_PROPERTIES = {"subject": "subject", "pipeline": "hs_pipeline", "stage_cod
                      "created_at": "createdate", "modified_at": "hs_lastmodifieddate"}
 
 # Epoch as a time-zone-free timestamp: submission times are UTC epoch milliseconds.
-EPOCH = dt.datetime(1970, 1, 1)
 
-FORM_SCHEMA = ("results array<struct<conversionId: string, submittedAt: bigint, "
-               "values: array<struct<name: string, value: string>>>>, paging struct<next: struct<after: string>>")
 
 
 def read_result_envelopes(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -68,27 +60,6 @@ def read_crm_tickets(spark: SparkSession, path: str, pipeline: str | None = None
     return out if pipeline is None else out.filter(F.col("pipeline") == pipeline)
 
 
-def read_form_submissions(spark: SparkSession, path: str) -> DataFrame:
-    """One row per submission: id, submission time (UTC) and its answers as
-    a map; when a name repeats, the later value wins."""
-    pages = spark.read.schema(FORM_SCHEMA).json(path)
-    subs = pages.select(F.explode("results").alias("s"))
-    return subs.select(F.col("s.conversionId").alias("submission_id"),
-                       F.timestamp_add("MILLISECOND", F.col("s.submittedAt"), F.lit(EPOCH)).alias("submitted_at"),
-                       _last_wins("s.values").alias("answers"))
-
-
-def _last_wins(values: str):
-    """Map of name -> value keeping the last occurrence of each name: the
-    pairs are reversed, de-duplicated by name keeping the first, and turned
-    into a map."""
-    rev = F.reverse(F.filter(F.col(values), lambda v: v["name"].isNotNull()))
-    keep = F.filter(F.transform(rev, lambda v, i: F.struct(v["name"].alias("n"), v["value"].alias("v"),
-                                                           i.alias("i"))),
-                    lambda e: F.array_position(F.transform(rev, lambda v: v["name"]), e["n"]) == e["i"] + 1)
-    return F.map_from_entries(F.transform(keep, lambda e: F.struct(e["n"], e["v"])))
-
-
 # One landed purchase lookup: the request keys and the provider's raw answer.
 PURCHASE_RESPONSE_SCHEMA = (
     "workspace_id string, transaction_id string, response struct<success: boolean, message: struct<purchase: struct<"
