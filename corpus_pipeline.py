@@ -73,6 +73,8 @@ def with_own_ids(step: Callable[[SparkSession, DataFrame, str], DataFrame]) -> C
         text = F.xxhash64("text")
         shared = (docs.filter("doc_id is not null").groupBy(F.col("doc_id").alias("_shared")).agg(F.min(text).alias("_first"), F.max(text).alias("_last"))
                   .filter("_first < _last").drop("_last"))
+        # Mostly empty. Once its size is known, the texts are joined to it without a shuffle.
+        shared = stage(shared, "shared-ids")
         new = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).bitwiseOR(F.lit(1 << 62))
         keyed = (docs.join(shared, docs["doc_id"] == F.col("_shared"), "left").withColumn("_given_id", F.col("doc_id"))
                  .withColumn("doc_id", F.when(F.col("doc_id").isNull() | (text != F.col("_first")), new).otherwise(F.col("doc_id")))
