@@ -64,6 +64,17 @@ def containment_pairs(outer: DataFrame, inner: DataFrame, outer_id: str, outer_k
     return checked.select(F.col("_oid").alias(outer_id), F.col("_iid").alias(inner_id))
 
 
+def overlapping_names(left: DataFrame, left_key: str, right: DataFrame, right_key: str, min_length: int, min_ratio: float) -> DataFrame:
+    """All ``(left_key, right_key)`` of which one contains the other.
+
+    The shorter key has at least ``min_length`` characters and ``min_ratio`` of the longer one's. Both sides are distinct.
+    """
+    pairs = (containment_pairs(left, right, left_key, left_key, right_key, right_key, min_inner=min_length)
+             .unionByName(containment_pairs(right, left, right_key, right_key, left_key, left_key, min_inner=min_length)).distinct())
+    short, long = F.least(F.length(left_key), F.length(right_key)), F.greatest(F.length(left_key), F.length(right_key))
+    return pairs.filter(short >= min_ratio * long)
+
+
 def _tokens(df: DataFrame, id_col: str, key_col: str, min_len: int) -> DataFrame:
     """``(id, token, count)``: tokens split on spaces, repeats counted within
     the row, so no shuffle is needed. ``df`` should be distinct on ``id``."""

@@ -14,6 +14,7 @@ from lojista.plans.sql_common import ACTIVE_ACCOUNT_SQL, VALID_ORDERS_CTE, mix_s
 from lojista.sources.tables import Tables
 
 PRODUCT_METHODS = ("pix", "card")
+DEFAULT_AS_OF = "2026-04-01"
 
 
 def first_full_month_cohort(orders: DataFrame, accounts: DataFrame, since: str, as_of: str) -> DataFrame:
@@ -174,3 +175,34 @@ SELECT account_id, min(created_at) AS first_at, max(created_at) AS last_at, coun
        max(created_at) FILTER (WHERE is_paid AND method IN ('pix', 'card')) AS last_product_at,
        count(*) FILTER (WHERE is_paid AND method IN ('pix', 'card'))::BIGINT AS product_orders
 FROM valid GROUP BY account_id"""
+
+
+def account_retention(orders: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Accounts of each month's newcomers that order again in each later month, up to the last whole one before ``as_of``.
+
+    Orders are added up by account and month first, so everything after that grows with accounts and months.
+    """
+    monthly = (valid_orders(orders).filter(F.col("created_at") < as_date(as_of)).groupBy("account_id", "month").agg(F.sum("amount").alias("amount"))
+               .withColumn("cohort", F.min("month").over(Window.partitionBy("account_id"))))
+    last_month = F.add_months(F.trunc(as_date(as_of), "MM"), -1)
+    active = monthly.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active"), F.sum("amount").alias("amount"))
+    months = active.filter((F.col("month") == F.col("cohort")) & (F.col("cohort") <= last_month)).select(
+        "cohort", F.col("active").alias("accounts"), F.explode(F.sequence("cohort", last_month, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    found = months.join(active, ["cohort", "month"], "left").withColumn("active", F.coalesce("active", F.lit(0)))
+    share = F.round((100 * F.col("active")).cast("decimal(18,0)") / F.col("accounts").cast("decimal(18,0)"), 1)
+    return found.select("cohort", F.months_between("month", "cohort").cast("int").alias("months_later"), "accounts", "active",
+                        share.cast("double").alias("retained_pct"), F.coalesce("amount", F.lit(0)).cast("decimal(28,2)").alias("amount"))
+
+
+def run_account_retention(spark: SparkSession, root: str) -> DataFrame:
+    return account_retention(Tables(spark, root).shop_orders)
+
+
+ACCOUNT_RETENTION_SQL = "WITH " + VALID_ORDERS_CTE + """,
+v AS (SELECT *, min(month) OVER (PARTITION BY account_id) AS cohort FROM valid WHERE created_at < DATE '2026-04-01'),
+sizes AS (SELECT cohort, count(DISTINCT account_id) AS accounts FROM v GROUP BY cohort),
+grid AS (SELECT cohort, accounts, unnest(range(0, date_diff('month', cohort, DATE '2026-04-01')))::INTEGER AS months_later FROM sizes)
+SELECT g.cohort, g.months_later, g.accounts, count(DISTINCT v.account_id)::BIGINT AS active,
+       floor(count(DISTINCT v.account_id) * 1000.0 / g.accounts + 0.5) / 10 AS retained_pct, coalesce(sum(v.amount), 0)::DECIMAL(28,2) AS amount
+FROM grid g LEFT JOIN v ON v.cohort = g.cohort AND date_diff('month', v.cohort, v.month) = g.months_later
+GROUP BY g.cohort, g.months_later, g.accounts"""

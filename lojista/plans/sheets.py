@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from lojista.functions.identifiers import digits
 from lojista.functions.text import blank_to_null, fold, squish
+from lojista.operators.conform import Field, conform_cells, first_reason, ignored_headers
 from lojista.plans.surveys import CSAT_LABEL, MONTH_NAMES, MONTH_ROW, YEAR_ROW
-from lojista.session import ensure_checkpoint_dir
+from lojista.session import ensure_checkpoint_dir, output_path, source_tag
+from lojista.sinks.versioned import VersionedTable
 from lojista.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -83,7 +85,7 @@ def _under(headers: tuple[str, ...]) -> Column:
     return squish(F.get(F.filter("cells", lambda c: F.lower(squish(c["header"])).isin(*headers) & (squish(c["value"]) != "")), F.lit(0))["value"])
 
 
-def _fee(text: str) -> Column:
+def _fee(text: str | Column) -> Column:
     """Amount with ``R$`` dropped; dots are thousands marks only beside a comma. Null when that is no number."""
     bare = squish(F.regexp_replace(text, r"(?i)R\$", ""))
     plain = F.when(F.contains(bare, F.lit(",")), F.replace(F.replace(bare, F.lit("."), F.lit("")), F.lit(","), F.lit("."))).otherwise(bare)
@@ -119,3 +121,38 @@ def company_fees(companies: DataFrame, rows: DataFrame, registry: DataFrame) ->
 def run_company_fees(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return company_fees(t.companies, t.sheet_rows, t.company_registry)
+
+
+CONTROL_FIELDS = [Field("company_id", ("companyid",)), Field("name", ("marcas",)), Field("fee", ("mensalidade",), _fee),
+                  Field("stage", ("etapahub",)), Field("note", ("obs",))]
+
+
+def control_sheet(rows: DataFrame, companies: DataFrame) -> DataFrame:
+    """Typed rows of the control sheet; ``reason`` says why a row can't be used and is null for accepted ones.
+
+    Of several rows for one company the last one counts.
+    """
+    typed = conform_cells(rows, CONTROL_FIELDS)
+    newest = typed.filter("company_id is not null").groupBy("company_id").agg(F.max("row_id").alias("_newest"))
+    known = companies.select("company_id", F.lit(True).alias("_known")).distinct()
+    reason = first_reason({"no_company": F.col("company_id").isNull(), "unknown_company": F.col("_known").isNull(),
+                           "replaced": F.col("row_id") < F.col("_newest")})
+    return typed.join(newest, "company_id", "left").join(known, "company_id", "left").select(
+        "row_id", *[field.name for field in CONTROL_FIELDS], reason.alias("reason"))
+
+
+def run_control_sheet_load(spark: SparkSession, root: str) -> DataFrame:
+    """Write accepted rows to the table of controlled companies and the others to its quarantine; return both.
+
+    Headers that no column reads go to the log.
+    """
+    t = Tables(spark, root)
+    ensure_checkpoint_dir(spark)
+    rows = t.sheet_rows.filter(F.lower(squish("sheet")) == CONTROL_SHEET)
+    loaded = control_sheet(rows, t.companies).checkpoint()
+    place = output_path(spark, "control_sheet", source_tag(root))
+    VersionedTable(spark, f"{place}/companies").commit(loaded.filter("reason is null").drop("reason"))
+    VersionedTable(spark, f"{place}/quarantine").commit(loaded.filter("reason is not null"))
+    for header, cells in ignored_headers(rows, CONTROL_FIELDS).orderBy(F.desc("cells"), "header").limit(20).collect():
+        log.warning("control sheet: header %r is ignored, %d cells below it", header, cells)
+    return loaded
