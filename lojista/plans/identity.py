@@ -147,6 +147,13 @@ def elect_head(groups: DataFrame, companies: DataFrame, orders: DataFrame) -> Da
     return ranked.select("group_id", F.col("company_id").alias("head_company_id"), "size")
 
 
+def company_heads(companies: DataFrame, orders: DataFrame) -> DataFrame:
+    """The head office of every company; one outside any group is its own."""
+    groups = company_groups(companies)
+    heads = elect_head(groups, companies, orders).select("group_id", "head_company_id")
+    return groups.join(heads, "group_id", "left").select("company_id", F.coalesce("head_company_id", "company_id").alias("head_company_id"))
+
+
 def run_elect_head(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return elect_head(company_groups(t.companies), t.companies, t.shop_orders)

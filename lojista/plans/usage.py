@@ -15,6 +15,7 @@ from lojista.operators.orders import valid_orders
 
 # Order sources written by the sales assistant.
 ASSISTANT_SOURCES = ("whatsapp",)
+CATALOGUE_SOURCE = "catalogo"
 
 
 def _week_start(c: str | Column) -> Column:
@@ -91,6 +92,20 @@ def engagement_metrics(links: DataFrame, clicks: DataFrame) -> DataFrame:
             .select("company_id", grain.alias("grain"), "month", "links", "clicks"))
 
 
+def catalogue_funnel(links: DataFrame, clicks: DataFrame, orders: DataFrame, heads: DataFrame) -> DataFrame:
+    """Links sent, clicks on them and valid catalogue orders of each head office and month, and how many lead to the next.
+
+    ``heads`` names the head office of each company; a company it lacks stands for itself. Rates are null where nothing came before.
+    """
+    engaged = engagement_metrics(links, clicks).filter("grain = 'month'").select("company_id", "month", "links", "clicks")
+    sold = (valid_orders(orders).filter((F.lower(F.trim("source")) == CATALOGUE_SOURCE) & F.col("company_id").isNotNull())
+            .groupBy("company_id", "month").agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount")))
+    steps = engaged.unionByName(sold, allowMissingColumns=True).join(heads, "company_id", "left")
+    totals = steps.groupBy(F.coalesce("head_company_id", "company_id").alias("head_company_id"), "month").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("links", "clicks", "orders")], F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("amount"))
+    return totals.withColumns({"clicks_per_link": F.try_divide("clicks", "links"), "orders_per_click": F.try_divide("orders", "clicks")})
+
+
 # Sale types of the weekly pivot; any other label counts as "other".
 SALE_TYPES = ("direct", "influenced")
 
