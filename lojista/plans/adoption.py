@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lojista.functions.time import as_date
 from lojista.operators.orders import valid_orders
+from lojista.plans.subscriptions import plan_change_impact
 from lojista.sources.tables import Tables
 
 DEFAULT_AS_OF = "2026-04-01"
@@ -83,10 +84,13 @@ def feature_adoption(months: DataFrame) -> DataFrame:
         *[F.count_if(F.col(f)).alias(f) for f in FLAG_COLUMNS])
 
 
-def adoption_panel(accounts: DataFrame, orders: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def adoption_panel(accounts: DataFrame, orders: DataFrame, sold: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Every account with its totals, whether each feature was ever on,
     average monthly GMV over months with orders, and its month history
-    (ordered array of month, orders, GMV and feature flags)."""
+    (ordered array of month, orders, GMV and feature flags).
+
+    ``sold`` holds what each account sold under each of its plans; ``plan_gmv`` lists
+    its plans in order, with the GMV of 30 days under each."""
     months = account_months(orders, as_of)
     entry = F.struct("month", "orders", "gmv", *FEATURES)
     per_account = months.groupBy("account_id").agg(
@@ -97,18 +101,21 @@ def adoption_panel(accounts: DataFrame, orders: DataFrame, as_of: str = DEFAULT_
         *[F.bool_or(n).alias(f"ever_{n}") for n in FEATURES],
         F.count_if(F.expr(" OR ".join(FLAG_COLUMNS[-5:]))).alias("months_with_loss"),
         F.array_sort(F.collect_list(entry)).alias("history"))
-    out = accounts.select("account_id", "name").join(per_account, "account_id", "left")
+    by_plan = sold.groupBy("account_id").agg(F.array_sort(F.collect_list(F.struct("started_on", "plan", "monthly_amount"))).alias("plan_gmv"))
+    out = accounts.select("account_id", "name").join(per_account, "account_id", "left").join(by_plan, "account_id", "left")
     return (out.fillna({"orders": 0, "gmv": 0, "product_orders": 0, "freight_orders": 0, "active_months": 0,
                         "months_with_loss": 0, **{f"ever_{n}": False for n in FEATURES}})
             .withColumn("avg_monthly_gmv", F.try_divide(F.col("gmv"), F.col("active_months")).cast("decimal(28,2)"))
             .withColumn("history", F.coalesce("history", F.array().cast(per_account.schema["history"].dataType)))
+            .withColumn("plan_gmv", F.coalesce("plan_gmv", F.array().cast(by_plan.schema["plan_gmv"].dataType)))
             .select("account_id", "name", "orders", "gmv", "product_orders", "freight_orders", "active_months",
-                    "avg_monthly_gmv", *[f"ever_{n}" for n in FEATURES], "months_with_loss", "history"))
+                    "avg_monthly_gmv", *[f"ever_{n}" for n in FEATURES], "months_with_loss", "history", "plan_gmv"))
 
 
 def run_adoption_panel(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, root)
-    return adoption_panel(t.accounts, t.shop_orders, as_of)
+    sold = plan_change_impact(t.invoice_items, t.billing_customers, t.shop_orders, as_of)
+    return adoption_panel(t.accounts, t.shop_orders, sold, as_of)
 
 
 def run_feature_adoption(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
