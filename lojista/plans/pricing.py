@@ -12,7 +12,8 @@ line winning: the full tax id, the 8-digit tax root, the exact name key
 (3+ characters), and name containment either way (both keys 5+
 characters). Ties within a tier go to the highest billed total, then to the
 line found first. Every tier is an equi-join or a k-gram blocked join, so no
-tier compares all pairs.
+tier compares all pairs. The best line of each root and name is chosen before
+companies join it, so many companies and lines of one name don't multiply.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from lojista.functions.identifiers import digits
 from lojista.functions.text import light_key
 from lojista.operators.matching import containment_pairs
+from lojista.operators.versions import latest_per_key
 from lojista.session import ensure_checkpoint_dir
 
 # Words that mark an add-on line rather than a plan.
@@ -72,9 +74,9 @@ def main_plan(lines: DataFrame, addon_pattern: str = ADDON_PATTERN) -> DataFrame
     return first.join(everything, "tax_digits")
 
 
-def _best(cands: DataFrame) -> DataFrame:
-    w = Window.partitionBy("company_id").orderBy("tier", F.col("billed_total").desc_nulls_last(), "sheet", "line_no")
-    return cands.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+def _best(cands: DataFrame, *key: str) -> DataFrame:
+    """The line of each key with the highest billed total, then the one found first."""
+    return latest_per_key(cands, key[:1], [*key[1:], F.col("billed_total").desc_nulls_last(), "sheet", "line_no", "tax_digits"])
 
 
 def match_plans(companies: DataFrame, lines: DataFrame, addon_pattern: str = ADDON_PATTERN) -> DataFrame:
@@ -88,19 +90,24 @@ def match_plans(companies: DataFrame, lines: DataFrame, addon_pattern: str = ADD
     ensure_checkpoint_dir(companies.sparkSession)
     comp = companies.select("company_id", digits("tax_id").alias("_cd"), light_key("name").alias("_ck")).checkpoint()
     p = plans.select(*plan_cols, "_root", "_nk").checkpoint()
-    by_id = comp.join(p, comp._cd == p.tax_digits).select("company_id", *plan_cols, F.lit(1).alias("tier"))
-    by_root = (comp.filter(F.length("_cd") >= 14).join(p, F.substring(comp._cd, 1, 8) == p._root)
-               .select("company_id", *plan_cols, F.lit(2).alias("tier")))
-    by_name = (comp.filter(F.length("_ck") >= 3).join(p, comp._ck == p._nk)
-               .select("company_id", *plan_cols, F.lit(3).alias("tier")))
-    ckeys = comp.select("_ck").filter(F.length("_ck") >= 5).distinct()
+    # Candidates are named by tax_digits, which is unique among the plans, with what ranks them.
+    rank = ["tax_digits", "billed_total", "sheet", "line_no"]
+    named = _best(p.select("_nk", *rank), "_nk")
+    by_id = comp.join(p, comp._cd == p.tax_digits).select("company_id", *rank, F.lit(1).alias("tier"))
+    by_root = (comp.filter(F.length("_cd") >= 14).join(_best(p.select("_root", *rank), "_root"), F.substring("_cd", 1, 8) == F.col("_root"))
+               .select("company_id", *rank, F.lit(2).alias("tier")))
+    by_name = (comp.filter(F.length("_ck") >= 3).join(named, F.col("_ck") == F.col("_nk"))
+               .select("company_id", *rank, F.lit(3).alias("tier")))
+    found = by_id.unionByName(by_root).unionByName(by_name).checkpoint()
+    rest = comp.join(found.select("company_id"), "company_id", "left_anti").checkpoint()
+    ckeys = rest.select("_ck").filter(F.length("_ck") >= 5).distinct()
     pkeys = p.select("_nk").filter(F.length("_nk") >= 5).distinct()
     key_pairs = (containment_pairs(ckeys, pkeys, "_ck", "_ck", "_nk", "_nk", k=5, min_inner=5)
                  .unionByName(containment_pairs(pkeys, ckeys, "_nk", "_nk", "_ck", "_ck", k=5, min_inner=5))
                  .distinct())
-    by_contain = (comp.join(key_pairs, "_ck").join(p, "_nk")
-                  .select("company_id", *plan_cols, F.lit(4).alias("tier")))
-    best = _best(by_id.unionByName(by_root).unionByName(by_name).unionByName(by_contain))
+    by_contain = (rest.join(_best(key_pairs.join(named, "_nk"), "_ck"), "_ck")
+                  .select("company_id", *rank, F.lit(4).alias("tier")))
+    best = _best(found.unionByName(by_contain), "company_id", "tier").select("company_id", "tier", "tax_digits").join(p, "tax_digits")
     tier_name = F.element_at(F.create_map(*[x for k, v in TIERS.items() for x in (F.lit(k), F.lit(v))]), F.col("tier"))
     return (companies.select("company_id", "tax_id", F.col("name").alias("company_name"))
             .join(best, "company_id", "left")
