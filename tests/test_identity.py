@@ -153,3 +153,16 @@ def test_best_token_match_on_tables(spark, data_root):
     got = {r.l: (r.r, r.score) for r in best_token_match(tk, ck, "l", "l", "r", "r", "o", min_score=2,
                                                           hot_postings=3).collect()}
     assert got == _best_by_brute_force(left, right, 2)
+
+
+def test_companies_of_one_name_are_one_candidate(spark, monkeypatch):
+    most, best = [], identity._best
+    monkeypatch.setattr(identity, "_best", lambda cands, *more: (most.append(cands.count()), best(cands, *more))[1])
+    companies = spark.createDataFrame([(f"c{i:03}", "Loja Azul" if i % 2 else "Casa Verde Modas") for i in range(300)], "company_id string, name string")
+    tickets = spark.createDataFrame([("t1", "Loja Azul"), ("t2", "Casa Verde"), ("t3", "Moda Verde Casa")], "ticket_id string, subject string").withColumns(
+        {"modified_at": F.lit(1), "stage_code": F.lit("1")})
+    found = {(r.ticket_id, r.company_id, r.tier) for r in identity.ticket_company_match(tickets, companies).collect()}
+    assert found == {("t1", "c001", 1), ("t2", "c000", 2), ("t3", "c000", 3)} and max(most) == 3
+    accounts = companies.withColumnRenamed("company_id", "account_id")
+    assert {tuple(r) for r in identity.survey_company_match(companies.select(F.col("name").alias("company_name")), accounts).collect()} == {
+        ("Loja Azul", "c001", 1), ("Casa Verde Modas", "c000", 1)} and max(most) == 3
