@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lojista.functions.status import is_card_method
 from lojista.functions.text import blank_to_null, squish
 from lojista.functions.time import month_start, roll_weekend_to_monday, shift_hours
+from lojista.llm.storage import new_folder
 from lojista.operators.versions import collapse_versions, current_orders
 from lojista.plans.sql_common import CURRENT_ORDERS_CTE
 from lojista.session import output_path
@@ -205,13 +206,6 @@ WHERE is_paid AND regexp_matches(lower(coalesce(payment_method, '')), 'credit|ca
 UPSERT_COLUMNS = ["receivable_id", "order_id", "status", "due_at", "paid_at", "net", "gross", "fee"]
 
 
-def _batch_months(receivables: DataFrame) -> list:
-    """Distinct due months, NULL first: the order in which batches apply."""
-    rows = (receivables.select(month_start("due_at").alias("m")).distinct()
-            .orderBy(F.col("m").asc_nulls_first()).collect())
-    return [r.m for r in rows]
-
-
 def apply_receivable_batches(receivables: DataFrame, table: VersionedTable) -> DataFrame:
     """Apply the receivables as batches, one per due month in ascending
     order (undated first), each upserted on ``receivable_id``.
@@ -219,17 +213,24 @@ def apply_receivable_batches(receivables: DataFrame, table: VersionedTable) -> D
     Every row keeps the month of its batch. A batch adds new ids and replaces rows
     of its own or an earlier month, so late rows of an old month are still added
     but never undo a newer one. A batch that would change nothing writes nothing.
+
+    As months ascend, no batch holds back rows of a later one. So all rows are compared with the table
+    once, before the first batch, and stored by month.
     """
-    data = receivables.select(*UPSERT_COLUMNS, month_start("due_at").alias("batch_month"))
-    for month in _batch_months(receivables):
-        batch = data.filter(F.col("batch_month").eqNullSafe(F.lit(month)))
-        rows = collapse_versions(batch, ["receivable_id"])
-        current = table.read()
-        if current is not None:
-            newer = current.filter(F.col("batch_month").isNotNull() if month is None else F.col("batch_month") > F.lit(month))
-            rows = rows.join(newer.select("receivable_id"), "receivable_id", "left_anti").select(current.columns).subtract(current)
-        if current is None or not rows.isEmpty():
-            upsert(table, rows, ["receivable_id"], collapse=False)
+    spark = receivables.sparkSession
+    rows = collapse_versions(receivables.select(*UPSERT_COLUMNS, month_start("due_at").alias("batch_month")), ["receivable_id", "batch_month"])
+    current = table.read()
+    if current is not None:
+        known = current.select(F.col("receivable_id").alias("_id"), F.struct(*rows.columns).alias("_known"))
+        month, held = F.col("batch_month"), F.col("_known.batch_month")
+        undone = held.isNotNull() & (month.isNull() | (month < held))
+        rows = (rows.join(known, F.col("receivable_id").eqNullSafe(F.col("_id")), "left")
+                .filter(F.col("_known").isNull() | ~(undone | F.struct(*rows.columns).eqNullSafe(F.col("_known")))).select(rows.columns))
+    batches = new_folder(spark, "receivable-batches")
+    rows.write.partitionBy("batch_month").parquet(batches)
+    rows = spark.read.schema(rows.schema).parquet(batches).select(rows.columns)
+    for (month,) in rows.select("batch_month").distinct().orderBy(F.col("batch_month").asc_nulls_first()).collect():
+        upsert(table, rows.filter(F.col("batch_month").eqNullSafe(F.lit(month))), ["receivable_id"], collapse=False)
     current = table.read()
     return receivables.select(*UPSERT_COLUMNS) if current is None else current.select(*UPSERT_COLUMNS)
 

@@ -29,6 +29,20 @@ def test_a_small_batch_writes_one_bucket(spark, scratch):
     assert table.last_batch() == "b" and table.read().count() == 500
 
 
+def test_a_batch_writes_only_its_own_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr("lojista.sinks.versioned._MOST_LATER", 3)
+    table, held = VersionedTable(spark, f"{scratch}/own-rows"), {i: "0" for i in range(40)}
+    table.replace_rows(spark.createDataFrame(list(held.items()), SCHEMA), ["k"], buckets=2)
+    sizes = []
+    for turn in range(1, 6):
+        batch = {7: str(turn), 100 + turn: "new"}
+        version = table.replace_rows(spark.createDataFrame(list(batch.items()), SCHEMA), ["k"])
+        sizes.append(spark.read.parquet(table.version_path(version)).count())
+        held |= batch
+        assert rows_of(table) == set(held.items())
+    assert sizes[:3] == [2, 2, 2] and sizes.count(2) < 5  # a bucket with three later versions is written whole
+
+
 @pytest.mark.parametrize("first", ["commit", "upsert"])
 def test_a_stop_before_the_log_leaves_the_old_version(spark, scratch, monkeypatch, first):
     table = VersionedTable(spark, f"{scratch}/stop-{first}")
