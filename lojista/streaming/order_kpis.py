@@ -5,7 +5,7 @@ Orders change after they are first written: a later version of the same
 ``order_id`` (a later ``updated_at``) moves it to paid or cancelled, and
 versions can arrive out of order. Only the latest version of each order may
 count, so the job keeps, per order, the version it currently counts in
-Spark's state store (keyed and partitioned by ``order_id``):
+a table split by ``order_id``:
 
 * a version newer than the counted one emits a retraction of the old
   contribution (sign -1) and the new contribution (sign +1);
@@ -13,8 +13,8 @@ Spark's state store (keyed and partitioned by ``order_id``):
 
 Each micro-batch's signed contributions are summed per company and month
 and added to the KPI table, which is committed as a new table version
-stamped with the micro-batch id. After a failure Spark replays the batch
-with the same id and the same state, and the sink skips ids it has already
+stamped with the micro-batch id, as is the table of orders. After a failure Spark
+replays the batch with the same id, and each table skips ids it has already
 committed, so nothing is counted twice.
 
 Orders without ``created_at`` or ``company_id`` contribute nothing, exactly
@@ -24,14 +24,9 @@ like the company-month rows of the batch KPI roll-up.
 from __future__ import annotations
 
 import hashlib
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lojista.functions.status import is_cancelled_order
 from lojista.functions.time import month_start
@@ -39,19 +34,12 @@ from lojista.session import output_path
 from lojista.sinks.versioned import VersionedTable
 from lojista.sources.tables import stream_table
 
-STATE_SCHEMA = ("version string, company_id string, month string, amount_cents long, "
-                "paid boolean, cancelled boolean, pending boolean, counted boolean")
 DELTA_SCHEMA = ("company_id string, month string, sign int, amount_cents long, "
                 "paid boolean, cancelled boolean, pending boolean")
 FACT_COLUMNS = ["order_id", "version", "company_id", "month", "amount_cents", "paid", "cancelled", "pending",
                 "counted"]
 KPI_COLUMNS = ["company_id", "month", "orders", "amount", "paid_orders", "paid_amount",
                "cancelled_orders", "cancelled_amount"]
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-# The per-order function runs in executor Python workers; shipping this
-# module by value lets it run where the package is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def order_facts(orders: DataFrame) -> DataFrame:
@@ -75,41 +63,27 @@ def order_facts(orders: DataFrame) -> DataFrame:
         (F.col("created_at").isNotNull() & F.col("company_id").isNotNull()).alias("counted"))
 
 
-def _contribution(row: tuple, sign: int) -> tuple:
-    _, company_id, month, cents, paid, cancelled, pending, _ = row
-    return company_id, month, sign, cents, paid, cancelled, pending
-
-
-def advance_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Move one order to its newest version seen so far and emit the change
-    in its KPI contribution."""
-    newest = None
-    for pdf in batches:
-        cols = [pdf[c].tolist() for c in FACT_COLUMNS[1:]]
-        for row in zip(*cols):
-            if newest is None or row[0] > newest[0]:
-                newest = row
-    if newest is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= newest[0]:
-        return
-    out = []
-    if old is not None and old[-1]:
-        out.append(_contribution(old, -1))
-    if newest[-1]:
-        out.append(_contribution(newest, 1))
-    state.update(tuple(newest))
-    if out:
-        yield pd.DataFrame(out, columns=["company_id", "month", "sign", "amount_cents", "paid",
-                                         "cancelled", "pending"])
-
+def advance_orders(orders: VersionedTable, facts: DataFrame, batch_id: int) -> DataFrame:
+    """Move orders to their newest version seen so far and return the changes in their KPI contributions.
 
-def kpi_deltas(facts: DataFrame) -> DataFrame:
-    """Signed change of each order's contribution, computed by the stateful
-    per-order operator."""
-    return facts.groupBy("order_id").applyInPandasWithState(
-        advance_order, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    Each stored order names the batch that last moved it and the version that counted before, so a
+    batch that was stopped after this step finds its changes again.
+    """
+    key = f"{batch_id:012d}"
+    done = orders.last_batch()
+    if done is None or done < key:
+        newest = facts.groupBy("order_id").agg(F.max(F.struct(*FACT_COLUMNS[1:])).alias("now"))
+        current = orders.read()
+        if current is None:
+            moved = newest.withColumn("before", F.lit(None).cast(newest.schema["now"].dataType))
+        else:
+            known = current.select(F.col("order_id").alias("_id"), F.col("now").alias("before"))
+            moved = (newest.join(known, F.col("order_id").eqNullSafe(F.col("_id")), "left").drop("_id")
+                     .filter(F.col("before").isNull() | (F.col("now.version") > F.col("before.version"))))
+        orders.replace_rows(moved.withColumn("moved_by", F.lit(key)), ["order_id"], key)
+    signed = F.array(F.struct(F.lit(-1).alias("sign"), F.col("before").alias("of")), F.struct(F.lit(1).alias("sign"), F.col("now").alias("of")))
+    return (orders.read().filter(F.col("moved_by") == key).select(F.inline(signed)).filter("of.counted")
+            .select("of.company_id", "of.month", "sign", "of.amount_cents", "of.paid", "of.cancelled", "of.pending"))
 
 
 def _sum_deltas(deltas: DataFrame) -> DataFrame:
@@ -161,16 +135,16 @@ def read_kpis(table: VersionedTable) -> DataFrame | None:
 
 def start_order_kpis(orders_stream: DataFrame, location: str, available_now: bool = True,
                      processing_time: str | None = None):
-    """Start the stream; ``location`` holds the checkpoint and the KPI table
-    side by side so they always belong together."""
+    """Start the stream; ``location`` holds the checkpoint, the table of orders and the
+    KPI table side by side so they always belong together."""
     spark = orders_stream.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    table = VersionedTable(spark, f"{location}/kpis")
-    writer = (kpi_deltas(order_facts(orders_stream)).writeStream
+    table, orders = VersionedTable(spark, f"{location}/kpis"), VersionedTable(spark, f"{location}/orders")
+    if table.version() is not None and orders.version() is None:
+        raise ValueError(f"{location} has KPIs but no table of the orders they count; start in a new location")
+    writer = (order_facts(orders_stream).writeStream
               .queryName(f"order_kpis_{hashlib.sha1(location.encode()).hexdigest()[:8]}")
               .option("checkpointLocation", f"{location}/checkpoint")
-              .foreachBatch(lambda df, batch_id: apply_deltas(table, df, batch_id)))
+              .foreachBatch(lambda df, batch_id: apply_deltas(table, advance_orders(orders, df, batch_id), batch_id)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
     return writer.start()
@@ -193,7 +167,7 @@ def run_streaming_order_kpis(spark: SparkSession, root: str) -> DataFrame:
     stream's checkpoint and table live under the job output folder, in a
     folder derived from the source path; a re-run resumes from it."""
     tag = hashlib.sha1(root.encode()).hexdigest()[:12]
-    location = output_path(spark, "streams", "order_kpis", tag)
+    location = output_path(spark, "streams", "order_kpis_by_version", tag)
     return run_order_kpis_stream(spark, stream_table(spark, root, "shop_orders"), location)
 
 

@@ -62,3 +62,17 @@ def test_newer_version_moves_contribution(spark, scratch):
            order_kpis.run_order_kpis_stream(spark, stream, os.path.join(scratch, "move-kpis")).collect()}
     assert set(got) == {("b", "2025-01-01"), ("a", "2025-02-01")}
     assert got[("b", "2025-01-01")].paid_orders == 1 and float(got[("b", "2025-01-01")].amount) == 12.5
+
+
+def test_a_batch_stopped_between_orders_and_kpis_is_counted_once(spark, scratch):
+    columns = "order_id string, version string, company_id string, month string, amount_cents long, paid boolean, cancelled boolean, pending boolean, counted boolean"
+    facts = lambda *rows: spark.createDataFrame([(o, v, c, "2025-01-01", cents, False, False, True, True) for o, v, c, cents in rows], columns)
+    orders, kpis = (VersionedTable(spark, f"{scratch}/stopped/{name}") for name in ("orders", "kpis"))
+    order_kpis.apply_deltas(kpis, order_kpis.advance_orders(orders, facts(("o1", "1", "a", 10), ("o2", "5", "a", 7)), 0), 0)
+    batch = facts(("o1", "2", "b", 12), ("o1", "3", "b", 13), ("o2", "4", "b", 9))
+    order_kpis.advance_orders(orders, batch, 1)  # stops before the KPIs have the changes
+    changes = order_kpis.advance_orders(orders, batch, 1)
+    assert sorted((r.company_id, r.sign, r.amount_cents) for r in changes.collect()) == [("a", -1, 10), ("b", 1, 13)]
+    for _ in range(2):
+        order_kpis.apply_deltas(kpis, changes, 1)
+    assert {(r.company_id, r.orders, float(r.amount)) for r in order_kpis.read_kpis(kpis).collect()} == {("a", 1, 0.07), ("b", 1, 0.13)}
