@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lojista.llm.storage import stage
+from lojista.llm.storage import short_batches, stage
 from lojista.llm.words import ALPHANUMERIC, text_words
 
 #: Characters of benchmark text that one search holds in every task; larger benchmarks are searched in blocks.
@@ -159,7 +159,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
         F.sort_array(F.collect_list(F.struct("first", "last"))), F.struct(F.lit(0).alias("n"), F.lit(0).alias("to")),
         lambda seen, x: F.struct((seen["n"] + F.greatest(F.lit(0), x["last"] - F.greatest(x["first"], seen["to"]))).alias("n"),
                                  F.greatest(seen["to"], x["last"]).alias("to")))["n"]
-    hits = (find_matches(index, benchmark, window).groupBy("segment", "row")
+    with short_batches(docs.sparkSession):  # a row of the index holds all words of a segment
+        matches = stage(find_matches(index, benchmark, window), "matches")
+    hits = (matches.groupBy("segment", "row")
             .agg(covered.alias("n_hit"), F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")))
     return (lengths.join(hits, ["segment", "row"], "left")
             .select(F.col("of.doc_ids").alias("doc_id"), F.col("of.lengths").cast("long").alias("n_words"),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import gc
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,3 +53,20 @@ def spread(df: DataFrame) -> DataFrame:
     repartition to a stated number is left as it is.
     """
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+@contextmanager
+def short_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand a few MB at a time from files to Python, for jobs within the block over tables whose rows are large.
+
+    Spark sizes its batches by rows first, so large rows would fill an executor's memory.
+    """
+    short = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "spark.sql.parquet.columnarReaderBatchSize": "64"}
+    before = {key: spark.conf.get(key) for key in short}
+    try:
+        for key, value in short.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

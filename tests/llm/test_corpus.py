@@ -61,6 +61,19 @@ def test_benchmark_words_are_found(spark, docs):
     assert [r.exact for r in decontamination.find_matches(index, near, window=6, slop=1).collect()] == [False]
 
 
+def test_large_indexes_are_searched_in_short_batches(spark, monkeypatch):
+    search, texts = decontamination._search, spark.range(0, 100, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 50_000).alias("text"))
+
+    def measured(batches, **given):
+        for batch in batches:
+            assert batch.nbytes < 8 << 20
+            yield from search(iter([batch]), **given)
+
+    monkeypatch.setattr(decontamination, "_search", measured)
+    found = decontamination.contamination(texts, spark.createDataFrame([("a", "some other text")], "item_id string, text string"))
+    assert [tuple(r) for r in found.select("n_words", "n_hit").distinct().collect()] == [(50_000, 0)]
+
+
 def test_repeated_passages_are_cut(docs):
     found = {r.doc_id: r for r in span_dedup.remove_repeated_spans(docs).collect()}
     assert found[11].text == "Own start. " and found[10].text == TEXTS[10] and found[6].text == "" and found[0].text is None
