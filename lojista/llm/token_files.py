@@ -10,8 +10,11 @@ A second file beside it lists the documents and their lengths.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache, partial
@@ -28,14 +31,56 @@ from lojista.llm.storage import new_folder, spread, stage
 BATCH_SEQUENCES = 256
 
 
-@cache
-def _tokenizer(path: str):
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-    from tokenizers import Tokenizer
+#: Parts of texts whose ids a process remembers before it forgets the later half, and their most characters.
+REMEMBERED, LONGEST = 1 << 20, 64
 
-    found = Tokenizer.from_file(path)
-    found.encode_special_tokens = True
-    return found
+_GAP = re.compile(r" (?=\S)")
+
+
+class _Encoder:
+    """Ids of texts by a file of the tokenizers library, which encodes each part of a text when it is first met.
+
+    A byte-level tokenizer splits texts before every space that a visible character follows, so the parts
+    between such places have the same ids wherever they stand. Other tokenizers get whole texts.
+    """
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.kind = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
+        with open(path, encoding="utf-8") as file:
+            made = json.load(file)
+        split = made.get("pre_tokenizer") or {}
+        self.in_parts = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space", True)
+                         and not any(made.get(step) for step in ("normalizer", "truncation", "padding"))
+                         and not made["model"].get("dropout") and all(token["special"] for token in made.get("added_tokens", [])))
+        self.known: dict[str, bytes] = {}
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [array(self.kind.char, x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if not self.in_parts:
+            return [np.frombuffer(x, self.kind) for x in self._encode(texts)]
+        if len(self.known) > REMEMBERED:  # the most frequent parts are met first
+            for part in [*self.known][REMEMBERED // 2:]:
+                del self.known[part]
+        parts = [_GAP.split(text) for text in texts]
+        heads = [x.pop(0) for x in parts]  # no space stands before them
+        new = list(set().union(*parts).difference(self.known))
+        found = self._encode(heads + [" " + part for part in new])
+        self.known.update(zip(new, found[len(heads):]))
+        ids = [np.frombuffer(b"".join([head, *map(self.known.__getitem__, x)]), self.kind) for head, x in zip(found, parts)]
+        for part in new:
+            if len(part) > LONGEST:
+                del self.known[part]
+        return ids
+
+
+_encoder = cache(_Encoder)
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -55,13 +100,13 @@ def _new_file(store: fs.FileSystem, path: str, schema: pa.Schema) -> Iterator[pa
 
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_id: int, length: int) -> Iterator[pa.RecordBatch]:
-    encoder, part = _tokenizer(tokenizer), TaskContext.get().partitionId()
-    kind = pa.uint16() if encoder.get_vocab_size() <= 1 << 16 else pa.uint32()
+    encoder, part = _encoder(tokenizer), TaskContext.get().partitionId()
+    kind = pa.from_numpy_dtype(encoder.kind)
     store, root = open_folder(folder)
     schema = pa.schema({"tokens": pa.list_(kind, length), "mask": pa.list_(pa.bool_(), length)})
     index = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64()})
     documents = total = 0
-    waiting = np.zeros(0, kind.to_pandas_dtype())
+    waiting = np.zeros(0, encoder.kind)
     size = length * BATCH_SEQUENCES
 
     def put(writer: pa.ipc.RecordBatchFileWriter, ids: np.ndarray) -> None:
@@ -77,7 +122,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_i
             for first in range(0, batch.num_rows, 64):
                 rows = batch.slice(first, 64)
                 texts = [text or "" for text in rows.column("text").to_pylist()]
-                ids = [np.array([*x.ids, end_id], waiting.dtype) for x in encoder.encode_batch_fast(texts, add_special_tokens=False)]
+                ids = [np.append(x, encoder.kind.type(end_id)) for x in encoder.encode(texts)]
                 lengths.write_batch(pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array([len(x) for x in ids])], schema=index))
                 waiting = np.concatenate([waiting, *ids])
                 documents, total = documents + len(ids), total + sum(map(len, ids))

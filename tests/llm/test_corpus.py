@@ -104,6 +104,20 @@ def test_token_files_hold_all_ids(spark, docs, scratch):
         start += len(ids)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_parts_have_the_ids_of_whole_texts(name, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    texts = ["", " ", " a", "a  b", "a \n b\n\n c", "\u00a0 x\u3000 y", "x\x1c y \x1f z", "tail   ", "It's  5% <|endoftext|> \t!", "日本 語 é", "long" * 40 + " b", "word " * 9]
+    whole = Tokenizer.from_file(path)
+    whole.encode_special_tokens = True
+    encoder, asked = token_files._Encoder(path), []
+    library = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda parts: asked.extend(parts) or library(parts))
+    for _ in range(2):
+        assert [x.tolist() for x in encoder.encode(texts)] == [whole.encode(text, add_special_tokens=False).ids for text in texts]
+    assert asked.count(" word") == encoder.in_parts == (name == "byte_bpe_50k.json")
+
+
 def test_text_scores(spark, small_dir):
     table = spark.read.parquet(f"{small_dir}/documents.parquet")
     rows = {r.doc_id: [*words(r.text), None] for r in table.collect()}
