@@ -34,7 +34,8 @@ BATCH_SEQUENCES = 256
 #: Parts of texts whose ids a process remembers before it forgets the later half, and their most characters.
 REMEMBERED, LONGEST = 1 << 20, 64
 
-_GAP = re.compile(r" (?=\S)")
+_GAP, _BLANK = re.compile(r" (?=\S)"), re.compile(r"\s").search
+_SPACE = "\u0120"  # how byte-level vocabularies write a space
 
 
 class _Encoder:
@@ -57,11 +58,20 @@ class _Encoder:
         self.in_parts = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space", True)
                          and not any(made.get(step) for step in ("normalizer", "truncation", "padding"))
                          and not made["model"].get("dropout") and all(token["special"] for token in made.get("added_tokens", [])))
+        self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)  # tokens that begin with a space
+        self.opens[[rank for token, rank in self.tokenizer.get_vocab().items() if token.startswith(_SPACE)]] = True
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array(self.kind.char, x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, parts: list[str]) -> None:
+        """Remember the ids of parts without white space, which are encoded as one text; each begins with its only space."""
+        ids, = self._encode([" " + " ".join(parts)])
+        first = np.flatnonzero(self.opens[np.frombuffer(ids, self.kind)]) * self.kind.itemsize
+        edges = [*first.tolist(), len(ids)]
+        self.known.update(zip(parts, map(ids.__getitem__, map(slice, edges, edges[1:])), strict=True))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.in_parts:
             return [np.frombuffer(x, self.kind) for x in self._encode(texts)]
@@ -71,8 +81,12 @@ class _Encoder:
         parts = [_GAP.split(text) for text in texts]
         heads = [x.pop(0) for x in parts]  # no space stands before them
         new = list(set().union(*parts).difference(self.known))
-        found = self._encode(heads + [" " + part for part in new])
-        self.known.update(zip(new, found[len(heads):]))
+        plain = [part for part in new if not _BLANK(part)]
+        if plain:
+            self._learn(plain)
+        other = [part for part in new if part not in self.known]
+        found = self._encode(heads + [" " + part for part in other])
+        self.known.update(zip(other, found[len(heads):]))
         ids = [np.frombuffer(b"".join([head, *map(self.known.__getitem__, x)]), self.kind) for head, x in zip(found, parts)]
         for part in new:
             if len(part) > LONGEST:

@@ -115,7 +115,8 @@ def test_parts_have_the_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(encoder, "_encode", lambda parts: asked.extend(parts) or library(parts))
     for _ in range(2):
         assert [x.tolist() for x in encoder.encode(texts)] == [whole.encode(text, add_special_tokens=False).ids for text in texts]
-    assert asked.count(" word") == encoder.in_parts == (name == "byte_bpe_50k.json")
+    assert encoder.in_parts == (name == "byte_bpe_50k.json")
+    assert sum(text.count(" word") for text in asked) == (2 if encoder.in_parts else 16)  # "word" and "word "
 
 
 def test_text_scores(spark, small_dir):
