@@ -5,6 +5,7 @@ import re
 import zlib
 from collections import Counter
 from math import log10
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -142,6 +143,31 @@ def test_text_scores_depend_on_word_order_and_spelling(spark):
     assert all(-1e5 < score < 0 for score in found.values())
 
 
+def test_scores_keep_less_on_disk_than_their_texts(spark, monkeypatch):
+    numbers = "concat_ws(' ', transform(sequence(1, 500), x -> pmod(xxhash64(id, x), 3000)))"
+    texts, stage, sizes = spark.range(0, 400, 1, 4).select(F.col("id").alias("doc_id"), F.expr(numbers).alias("text")), pitman_yor.stage, []
+
+    def measured(df, name):
+        kept = stage(df, name)
+        sizes.extend(os.path.getsize(urlparse(file).path) for file in kept.inputFiles())
+        return kept
+
+    monkeypatch.setattr(pitman_yor, "stage", measured)
+    assert pitman_yor.score_texts(texts, texts, 2, 1).count() == 400
+    assert 0 < sum(sizes) < texts.agg(F.sum(F.length("text"))).first()[0]
+
+
+def test_tables_follow_their_exact_distribution():
+    rng, d = np.random.default_rng(5), pitman_yor.DISCOUNT
+    for customers, pull in ((2, 0.5), (3, 2.0), (7, 40.0), (17, 0.1), (64, 5000.0)):
+        weights = np.array([1.0])
+        for n in range(customers):
+            weights = np.append(weights * np.maximum(n - d * np.arange(n + 1), 0), 0) + np.append(0, weights)
+        chance = weights * pull ** (np.arange(customers + 1) - customers / 2)
+        drawn = pitman_yor.seat(rng, np.full(20_000, customers), np.full(20_000, pull))
+        assert np.abs(np.bincount(drawn, minlength=customers + 1) / 20_000 - chance / chance.sum()).max() < 0.02
+
+
 def test_rare_contexts_keep_their_dishes(spark):
     grams = spark.createDataFrame([(1, 1, 5_000_000), (2, 3, 1), (2, 1, 0)], "g1 long, g0 long, n long")
     chance = {(r.g1, r.g0): r.chance for r in pitman_yor.predict(grams, 1, chains=2, sweeps=2).collect()}
